@@ -20,8 +20,12 @@ from logtide.streaming.pipelines import load
 from logtide.streaming.sinks import overwrite_partitions
 
 KEY = ["topic", "partition", "offset"]
-WEEK = F.expr("INTERVAL 7 DAYS")
-DAY = F.expr("INTERVAL 1 DAY")
+
+
+def _days(n: int):
+    return F.make_dt_interval(F.lit(n))
+
+
 DEFAULT_AS_OF = "2026-03-09T00:00:00Z"
 TOPIC_PARTITIONS = 3
 
@@ -72,12 +76,12 @@ def producer_retry_duplicates_job(spark: SparkSession, tables: str) -> DataFrame
 def message_retention_job(spark: SparkSession, tables: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Raw messages inside the one-day topic retention as of ``as_of``."""
     df = raw_messages(spark, tables)
-    return points.retain_since(df, "broker_time", instant(as_of) - DAY).select(*KEY, "broker_time", "value")
+    return points.retain_since(df, "broker_time", instant(as_of) - _days(1)).select(*KEY, "broker_time", "value")
 
 
 def point_retention_job(spark: SparkSession, tables: str, as_of: str = "2026-03-03T00:00:00Z") -> DataFrame:
     """Stored points inside the one-week retention as of ``as_of``."""
-    return points.retain_since(stored_points(spark, tables), "time", instant(as_of) - WEEK)
+    return points.retain_since(stored_points(spark, tables), "time", instant(as_of) - _days(7))
 
 
 def expire_retention_job(spark: SparkSession, tables: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -93,9 +97,9 @@ def expire_retention_job(spark: SparkSession, tables: str, as_of: str = DEFAULT_
         ).select(F.lit(name).alias("target"), "kept", "dropped")
 
     return (
-        tally(stored_points(spark, tables), "stored_points", "time", WEEK)
-        .unionByName(tally(raw_messages(spark, tables), "raw_messages", "broker_time", DAY))
-        .unionByName(tally(avro_messages(spark, tables), "avro_messages", "broker_time", DAY))
+        tally(stored_points(spark, tables), "stored_points", "time", _days(7))
+        .unionByName(tally(raw_messages(spark, tables), "raw_messages", "broker_time", _days(1)))
+        .unionByName(tally(avro_messages(spark, tables), "avro_messages", "broker_time", _days(1)))
     )
 
 
