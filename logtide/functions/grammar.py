@@ -42,14 +42,41 @@ def line_matches(log: Column, relative_urls: bool = False) -> Column:
     return log.rlike(line_pattern(relative_urls))
 
 
-def parse_fields(log: Column, relative_urls: bool = False) -> list[Column]:
-    """Seven string columns (ip ... byte); all null when the text does not match.
+# Markers used to cut one regex replacement into the seven captures: each
+# capture is followed by _CUT and the last by _END. A line holding _CUT
+# itself is parsed by the per-field fallback instead.
+_CUT = "\u0002"
+_END = "\u0003"
+
 
-    ``regexp_extract`` returns '' on a miss, so the ``rlike`` guard decides
-    between the captures and null."""
+def split_line(log: Column, relative_urls: bool = False) -> Column:
+    """Array of the seven captures followed by the end marker when the line
+    matches (one regex pass), else an array of another shape."""
     pattern = line_pattern(relative_urls)
-    matched = log.rlike(pattern)
-    return [
-        F.when(matched, F.regexp_extract(log, pattern, i + 1)).alias(name)
+    template = "".join(f"${i + 1}{_CUT}" for i in range(len(RECORD_FIELDS))) + _END
+    return F.split(F.regexp_replace(log, pattern, template), _CUT)
+
+
+def fields_from_split(log: Column, parts: Column, relative_urls: bool = False) -> list[Column]:
+    """``matched`` and the seven fields from ``split_line``'s array column.
+
+    The split is exact when the line holds no marker; a marker inside a
+    line falls back to a guarded ``regexp_extract`` per field."""
+    pattern = line_pattern(relative_urls)
+    n = len(RECORD_FIELDS)
+    plain = ~log.contains(_CUT)
+    clean = plain & (F.size(parts) == n + 1) & (F.element_at(parts, n + 1) == _END)
+    fallback = ~plain & log.rlike(pattern)
+    matched = F.coalesce(clean | fallback, F.lit(False))
+    fields = [
+        F.when(clean, F.element_at(parts, i + 1)).when(fallback, F.regexp_extract(log, pattern, i + 1)).alias(name)
         for i, name in enumerate(RECORD_FIELDS)
     ]
+    return [matched.alias("matched")] + fields
+
+
+def parse_fields(log: Column, relative_urls: bool = False) -> list[Column]:
+    """Seven string columns (ip ... byte); all null when the text does not
+    match. For DataFrames, ``logtide.operators.parse.with_fields`` does the
+    same with the regex pass kept in its own column."""
+    return fields_from_split(log, split_line(log, relative_urls), relative_urls)[1:]

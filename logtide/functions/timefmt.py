@@ -28,31 +28,55 @@ def floor_div(x: Column, d: int) -> Column:
     return F.call_function("div", x - F.pmod(x, F.lit(d)), F.lit(d))
 
 
-def rfc3339_to_epoch_ns(text: Column) -> Column:
-    """Exact nanoseconds since the epoch of a strict RFC 3339 text, else null.
+def rfc3339_parts(text: Column) -> Column:
+    """Struct (instant, frac_ns) of a strict RFC 3339 text, or null.
 
-    Needs upper-case 'T', and 'Z' or an offset of at most 18 hours; the date
-    must exist, the hour be below 24 and the second below 60. Fraction digits
-    beyond microseconds are kept. Instants outside the signed 64-bit
-    nanosecond range give null."""
+    One regex checks the whole shape; the fixed-width pieces are then cut
+    with plain substring functions. ``instant`` is whole seconds (offset
+    applied), ``frac_ns`` the fraction padded to nanoseconds."""
     shaped = text.rlike(RFC3339)
-    base = F.regexp_extract(text, RFC3339, 1)
-    frac = F.regexp_extract(text, RFC3339, 2)
-    zone = F.regexp_extract(text, RFC3339, 3)
-    off_h = F.regexp_extract(text, RFC3339, 4)
-    off_m = F.regexp_extract(text, RFC3339, 5)
-    offset_ok = (zone == "Z") | (
-        (off_m.try_cast("int") < 60) & (off_h.try_cast("int") * 60 + off_m.try_cast("int") <= MAX_OFFSET_MINUTES)
-    )
-    instant = F.try_to_timestamp(F.concat(base, zone), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
-    seconds = F.unix_seconds(instant)
+    zulu = text.endswith("Z")
+    zone = F.when(zulu, F.lit("Z")).otherwise(F.substring(text, -6, 6))
+    frac_len = F.length(text) - F.lit(19) - F.length(zone) - F.lit(1)
+    frac = F.when(frac_len > 0, F.substring(text, 21, 9)).otherwise(F.lit(""))
+    frac = F.when(frac_len > 0, frac.substr(F.lit(1), frac_len)).otherwise(F.lit(""))
+    off_minutes = F.substring(zone, 2, 2).try_cast("int") * 60 + F.substring(zone, 5, 2).try_cast("int")
+    offset_ok = zulu | ((F.substring(zone, 5, 2).try_cast("int") < 60) & (off_minutes <= MAX_OFFSET_MINUTES))
+    instant = F.try_to_timestamp(F.concat(F.substring(text, 1, 19), zone), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
     frac_ns = F.when(frac == "", F.lit(0).cast("bigint")).otherwise(F.rpad(frac, 9, "0").try_cast("bigint"))
+    return F.when(shaped & offset_ok, F.struct(instant.alias("instant"), frac_ns.alias("frac_ns")))
+
+
+def parts_to_epoch_ns(parts: Column) -> Column:
+    """Exact epoch nanoseconds from ``rfc3339_parts`` (null on overflow)."""
+    seconds = F.unix_seconds(parts["instant"])
+    frac_ns = parts["frac_ns"]
     billion = F.lit(NANOS_PER_SECOND).cast("bigint")
     # Split the sum so that neither end of the 64-bit range overflows early.
-    ns = F.when(
+    return F.when(
         seconds >= 0, F.try_add(F.try_multiply(seconds, billion), frac_ns)
     ).otherwise(F.try_add(F.try_multiply(seconds + 1, billion), frac_ns - billion))
-    return F.when(shaped & offset_ok, ns)
+
+
+def rfc3339_to_epoch_ns(text: Column) -> Column:
+    """Exact nanoseconds since the epoch of a strict RFC 3339 text, else null.
+
+    Needs upper-case 'T', and 'Z' or an offset of at most 18 hours; the date
+    must exist, the hour be below 24 and the second below 60. Fraction digits
+    beyond microseconds are kept. Instants outside the signed 64-bit
+    nanosecond range give null. (On DataFrames prefer ``with_epoch_ns``,
+    which evaluates the parse once per row.)"""
+    return parts_to_epoch_ns(rfc3339_parts(text))
+
+
+def with_epoch_ns(df, text_col: str, out_col: str):
+    """Add ``out_col`` = strict RFC 3339 epoch nanoseconds of ``text_col``,
+    parsing once per row: the parsed parts are their own column, which the
+    optimizer keeps rather than re-inlining into each use."""
+    tmp = f"__{out_col}_parts"
+    return df.withColumn(tmp, rfc3339_parts(F.col(text_col))).withColumn(
+        out_col, parts_to_epoch_ns(F.col(tmp))
+    ).drop(tmp)
 
 
 def epoch_ns_to_timestamp(ns: Column) -> Column:

@@ -17,8 +17,17 @@ from logtide.schema import MESSAGE_KEY
 
 
 def distinct_messages(df: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """One row per message key; copies are equal, so any copy is kept."""
-    return df.dropDuplicates(key or MESSAGE_KEY)
+    """One row per message key.
+
+    Copies of a key are equal rows, and every column callers keep is derived
+    from the row alone, so a whole-row ``distinct`` equals deduplication by
+    key. It runs as a hash aggregation with no per-key buffers (a
+    ``dropDuplicates`` on the key would keep string buffers and fall back to
+    a sort-based aggregation). The key must be among the columns."""
+    missing = [k for k in (key or MESSAGE_KEY) if k not in df.columns]
+    if missing:
+        raise ValueError(f"deduplication needs the key columns {missing}")
+    return df.distinct()
 
 
 def count_copies(messages: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtide.functions.grammar import line_matches, parse_fields
+from logtide.functions.grammar import fields_from_split, split_line
 from logtide.functions.text import payload_text
 from logtide.schema import RECORD_FIELDS
 
@@ -44,8 +44,8 @@ def with_fields(df: DataFrame, relative_urls: bool = False, text_col: str = "log
     """Add ``matched`` and the seven parsed string fields of the text column;
     a text that does not match keeps its row with seven nulls."""
     log = F.col(text_col)
-    return df.select("*", F.coalesce(line_matches(log, relative_urls), F.lit(False)).alias("matched"),
-                     *parse_fields(log, relative_urls))
+    staged = df.withColumn("__parts", split_line(log, relative_urls))
+    return staged.select("*", *fields_from_split(log, F.col("__parts"), relative_urls)).drop("__parts")
 
 
 def parse_messages(messages: DataFrame, envelope: bool = False, relative_urls: bool = False) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtide.functions.numbers import strict_long
-from logtide.functions.timefmt import epoch_ns_to_timestamp, rfc3339_to_epoch_ns
+from logtide.functions.timefmt import epoch_ns_to_timestamp, with_epoch_ns
 from logtide.operators.messages import distinct_messages
 from logtide.operators.parse import parse_messages
 
@@ -25,12 +25,27 @@ def with_types(parsed: DataFrame) -> DataFrame:
     """Add ``event_ns``, ``event_time`` and ``byte_value`` to rows holding the
     parsed ``timestamp`` and ``byte`` strings."""
     return (
-        parsed.withColumn("event_ns", rfc3339_to_epoch_ns(F.col("timestamp")))
+        with_epoch_ns(parsed, "timestamp", "event_ns")
         .withColumn("event_time", epoch_ns_to_timestamp(F.col("event_ns")))
         .withColumn("byte_value", strict_long(F.col("byte")))
     )
 
 
+# Reject reasons of raw lines as small codes (0 = accepted), in precedence order.
+RAW_REASON_CODES = ["null_payload", "no_match", "bad_timestamp", "bad_byte"]
+
+
+def raw_reject_code() -> F.Column:
+    """First failing check of a raw line as a code; 0 when accepted."""
+    return (
+        F.when(F.col("value").isNull(), 1)
+        .when(~F.col("matched"), 2)
+        .when(F.col("event_ns").isNull(), 3)
+        .when(F.col("byte_value").isNull(), 4)
+        .otherwise(0)
+    )
+
+
 def raw_reject_reason() -> F.Column:
     """First failing check of a raw line (null when accepted)."""
     return (
@@ -70,6 +85,12 @@ def accepted_requests(
     Parsing and typing run before the key shuffle, and rejected lines are
     filtered out before it, so the deduplicating exchange carries only the
     typed fields a caller keeps (Catalyst prunes the rest)."""
-    classified = classify_raw(messages, envelope, relative_urls).filter(F.col("reject_reason").isNull())
-    cols = typed_columns(classified) + [F.col(c) for c in (extra or [])]
-    return distinct_messages(classified.select(*cols))
+    parsed = with_types(parse_messages(messages, envelope, relative_urls))
+    cols = typed_columns(parsed) + [F.col(c) for c in (extra or [])]
+    staged = parsed.select(*cols, raw_reject_code().alias("__code"))
+    keep = [c for c in staged.columns if c != "__code"]
+    # Deduplicate and decide in one hash aggregation: the reject code is an
+    # aggregate, so the acceptance filter stays above it and the parse runs
+    # once per row instead of being copied into a pushed-down filter.
+    grouped = staged.groupBy(*keep).agg(F.min("__code").alias("__code"))
+    return grouped.filter(F.col("__code") == 0).select(*keep)

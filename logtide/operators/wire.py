@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logtide.functions.avro import decode_records, encode_record
 from logtide.functions.numbers import strict_long
-from logtide.functions.timefmt import epoch_ns_to_timestamp, rfc3339_to_epoch_ns
+from logtide.functions.timefmt import epoch_ns_to_timestamp, with_epoch_ns
 from logtide.schema import RECORD_FIELDS
 
 
@@ -26,7 +26,7 @@ def classify_encoded(messages: DataFrame) -> DataFrame:
     'bad_avro', then 'bad_timestamp', then 'bad_byte'; null when accepted."""
     df = decode_messages(messages)
     df = (
-        df.withColumn("event_ns", rfc3339_to_epoch_ns(F.col("timestamp")))
+        with_epoch_ns(df, "timestamp", "event_ns")
         .withColumn("event_time", epoch_ns_to_timestamp(F.col("event_ns")))
         .withColumn("byte_value", strict_long(F.col("byte")))
     )
