@@ -96,9 +96,17 @@ def ingest(messages: DataFrame, time, batch_id: int) -> tuple[DataFrame, DataFra
     return points, rejects
 
 
+# Replayed copies cannot arrive later than the topic keeps messages, so the
+# deduplication state only needs to cover the topic retention.
+TOPIC_RETENTION = "1 day"
+
+
 def _dedupe_stream(messages: DataFrame, watermark: str | None) -> DataFrame:
+    """Drop replayed copies of a key. On a stream, keys are remembered for
+    ``watermark`` of broker time (default: the topic retention), which bounds
+    the state; only messages older than the retention could be dropped."""
     if messages.isStreaming:
-        return messages.withWatermark("broker_time", watermark or "1 hour").dropDuplicatesWithinWatermark(KEY)
+        return messages.withWatermark("broker_time", watermark or TOPIC_RETENTION).dropDuplicatesWithinWatermark(KEY)
     return messages.dropDuplicates(KEY)
 
 
@@ -125,7 +133,7 @@ def start_transcode(
     checkpoint: str,
     name: str = "transcode",
     on_error: str = "quarantine",
-    watermark: str = "1 hour",
+    watermark: str = TOPIC_RETENTION,
     available_now: bool = True,
 ):
     """Start the transcode stream from a streaming DataFrame of raw messages."""
@@ -147,7 +155,7 @@ def start_load(
     reject_path: str,
     checkpoint: str,
     name: str = "load",
-    watermark: str = "1 hour",
+    watermark: str = TOPIC_RETENTION,
     available_now: bool = True,
     raw: bool = False,
 ):
