@@ -94,22 +94,24 @@ def page_rank(
     transitions: DataFrame,
     checkpoint: callable,
     damping: float = 0.85,
-    tol: float = 1e-12,
-    max_iter: int = 200,
+    tol: float = 1e-10,
+    max_iter: int = 300,
+    checkpoint_every: int = 1,
 ) -> DataFrame:
     """Stationary rank of (service, path) nodes of the transition graph.
 
     rank(v) = (1-d)/N + d * (sum_a rank(a) w(a,v)/out(a) + dangling mass / N),
-    iterated as distributed joins until the L1 change is below ``tol``.
-    ``checkpoint`` cuts the lineage of the rank table every few rounds."""
+    iterated as distributed joins until the L1 change is below ``tol``. Each
+    round is one join and one aggregation; a single small action returns the
+    change and the next dangling mass. The rank table is cached per round
+    and ``checkpoint`` cuts its lineage every few rounds."""
     edges = transitions.select(
         F.struct(F.col("from_service").alias("s"), F.col("from_path").alias("p")).alias("src"),
         F.struct(F.col("to_service").alias("s"), F.col("to_path").alias("p")).alias("dst"),
         F.col("transitions").cast("double").alias("w"),
     )
     out = edges.groupBy("src").agg(F.sum("w").alias("out"))
-    edges = edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("share"))
-    edges = checkpoint(edges)
+    edges = checkpoint(edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("share")))
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
     nodes = checkpoint(nodes.join(out.withColumnRenamed("src", "node"), "node", "left").select(
         "node", F.col("out").isNull().alias("dangling")
@@ -117,9 +119,9 @@ def page_rank(
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node.s").alias("service"), F.col("node.p").alias("path"), F.lit(0.0).alias("rank"))
-    ranks = nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank"))
+    ranks = nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank")).cache()
+    dangling_mass = ranks.filter("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     for i in range(max_iter):
-        dangling_mass = ranks.filter("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
         flow = edges.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy(
             F.col("dst").alias("node")
         ).agg(F.sum(F.col("rank") * F.col("share")).alias("inflow"))
@@ -128,9 +130,14 @@ def page_rank(
             "node", "dangling", "old",
             (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank"),
         )
-        new = checkpoint(new)
-        delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        new = checkpoint(new) if (i + 1) % checkpoint_every == 0 else new.cache()
+        stats = new.agg(
+            F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
+            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("dangling"),
+        ).first()
+        ranks.unpersist()
         ranks = new.drop("old")
-        if delta < tol:
+        dangling_mass = stats["dangling"]
+        if stats["delta"] < tol:
             break
     return ranks.select(F.col("node.s").alias("service"), F.col("node.p").alias("path"), "rank")
