@@ -21,7 +21,7 @@ from logtide.schema import LOADER_GROUP, POINT_COLUMNS, SERVICES
 from logtide.session import work_folder
 from logtide.sources.topics import read_topic_files
 from logtide.streaming import live
-from logtide.streaming.pipelines import load, run_bounded, start_load, start_transcode, transcode, write_loaded, write_transcoded
+from logtide.streaming.pipelines import load, release, run_bounded, start_load, start_transcode, transcode, write_loaded, write_transcoded
 from logtide.streaming.sinks import batch_time
 
 KEY = ["topic", "partition", "offset"]
@@ -65,9 +65,11 @@ def resume_transcode_job(spark: SparkSession, tables: str) -> DataFrame:
     root = work_folder(spark, "resume-transcode")
     raw = raw_messages(spark, tables)
     todo = distinct_messages(from_committed(raw, consumer_offsets(spark, tables), transcoder_group(F.col("topic"))))
-    encoded, rejects = transcode(todo)
+    held: list = []
+    encoded, rejects = transcode(todo, held=held)
     out, rej = os.path.join(root, "topics"), os.path.join(root, "rejects")
     write_transcoded(encoded, rejects, out, rej, 0)
+    release(held)
     done = spark.read.parquet(out).select(F.regexp_replace("topic", "_avro$", "").alias("topic"), "partition", "offset").unionByName(
         spark.read.parquet(rej).select("topic", "partition", "offset")
     ) if os.path.exists(rej) else None
@@ -83,8 +85,10 @@ def resume_load_job(spark: SparkSession, tables: str) -> DataFrame:
     todo = distinct_messages(from_committed(avro_messages(spark, tables), consumer_offsets(spark, tables), F.lit(LOADER_GROUP)))
     pts, rej = os.path.join(root, "points"), os.path.join(root, "rejects")
     time = batch_time(spark, pts, 0)
-    points, rejects = load(todo, time, 0)
+    held: list = []
+    points, rejects = load(todo, time, 0, held)
     write_loaded(points, rejects, pts, rej, 0)
+    release(held)
     done = spark.read.parquet(pts).select("topic", "partition", "offset").unionByName(
         spark.read.parquet(rej).select("topic", "partition", "offset")
     )

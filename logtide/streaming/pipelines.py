@@ -40,7 +40,24 @@ def _fail_on(reason: F.Column) -> F.Column:
     )
 
 
-def transcode(messages: DataFrame, on_error: str = "quarantine") -> tuple[DataFrame, DataFrame]:
+def _shared(df: DataFrame, held: list | None) -> DataFrame:
+    """Persist a classified batch that feeds two outputs, so it is parsed once
+    and the split filters are not copied into the parse; the caller releases
+    what ``held`` collects after writing."""
+    if held is None:
+        return df
+    df = df.persist()
+    held.append(df)
+    return df
+
+
+def release(held: list) -> None:
+    for df in held:
+        df.unpersist()
+    held.clear()
+
+
+def transcode(messages: DataFrame, on_error: str = "quarantine", held: list | None = None) -> tuple[DataFrame, DataFrame]:
     """(encoded, rejects) of raw messages (already one row per key).
 
     encoded: topic + '_avro', partition, offset, value (the datum).
@@ -51,6 +68,7 @@ def transcode(messages: DataFrame, on_error: str = "quarantine") -> tuple[DataFr
     parsed = parsed.withColumn("reject_reason", reason)
     if on_error == "fail":
         parsed = parsed.withColumn("reject_reason", F.coalesce(_fail_on(F.col("reject_reason")), F.col("reject_reason")))
+    parsed = _shared(parsed, held)
     encoded = parsed.filter(F.col("reject_reason").isNull()).select(
         encoded_topic(F.col("topic")).alias("topic"), "partition", "offset", encoded_value().alias("value")
     )
@@ -76,9 +94,9 @@ def _points(df: DataFrame, time, batch_id, service: F.Column, topic: F.Column) -
     )
 
 
-def load(messages: DataFrame, time, batch_id: int) -> tuple[DataFrame, DataFrame]:
+def load(messages: DataFrame, time, batch_id: int, held: list | None = None) -> tuple[DataFrame, DataFrame]:
     """(points, rejects) of encoded messages (already one row per key)."""
-    classified = classify_encoded(messages)
+    classified = _shared(classify_encoded(messages), held)
     points = _points(
         classified.filter(F.col("reject_reason").isNull()), time, batch_id, service_of("topic"), F.col("topic")
     )
@@ -86,9 +104,10 @@ def load(messages: DataFrame, time, batch_id: int) -> tuple[DataFrame, DataFrame
     return points, rejects
 
 
-def ingest(messages: DataFrame, time, batch_id: int) -> tuple[DataFrame, DataFrame]:
+def ingest(messages: DataFrame, time, batch_id: int, held: list | None = None) -> tuple[DataFrame, DataFrame]:
     """(points, rejects) of raw messages, parse to point in one pass."""
     classified = with_types(parse_messages(messages)).withColumn("reject_reason", raw_reject_reason())
+    classified = _shared(classified, held)
     points = _points(
         classified.filter(F.col("reject_reason").isNull()), time, batch_id, F.col("topic"), encoded_topic(F.col("topic"))
     )
@@ -140,8 +159,10 @@ def start_transcode(
     deduped = _dedupe_stream(messages, watermark)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        encoded, rejects = transcode(batch, on_error)
+        held: list = []
+        encoded, rejects = transcode(batch, on_error, held)
         write_transcoded(encoded, rejects, out_path, reject_path, batch_id)
+        release(held)
 
     writer = deduped.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(each_batch)
     if available_now:
@@ -166,8 +187,10 @@ def start_load(
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         time = batch_time(spark, points_path, batch_id)
-        points, rejects = (ingest if raw else load)(batch, time, batch_id)
+        held: list = []
+        points, rejects = (ingest if raw else load)(batch, time, batch_id, held)
         write_loaded(points, rejects, points_path, reject_path, batch_id)
+        release(held)
 
     writer = deduped.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(each_batch)
     if available_now:
