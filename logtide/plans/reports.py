@@ -115,18 +115,26 @@ def probe_scanners_job(spark: SparkSession, tables: str) -> DataFrame:
     return routes.probe_scanners(_accepted(spark, tables), route_catalog(spark, tables))
 
 
+def _session_input(spark: SparkSession, tables: str) -> DataFrame:
+    """Accepted requests projected for sessionization and written once to the
+    checkpoint folder: the chunk ordering, the chunk summaries and the
+    segment join all read it, so the parse is not repeated per branch."""
+    checkpoint_root(spark)
+    cols = ["topic", "partition", "offset", "service", "ip", "event_time", "url"]
+    return _accepted(spark, tables).select(*cols).checkpoint()
+
+
 def client_sessions_job(spark: SparkSession, tables: str) -> DataFrame:
     """Client sessions split by thirty minutes of inactivity."""
-    return sessions.client_sessions(_accepted(spark, tables))
+    return sessions.client_sessions(_session_input(spark, tables))
 
 
 def page_transitions_job(spark: SparkSession, tables: str) -> DataFrame:
     """Navigation graph: moves between pages within sessions."""
-    return sessions.page_transitions(_accepted(spark, tables))
+    return sessions.page_transitions(_session_input(spark, tables))
 
 
 def route_rank_job(spark: SparkSession, tables: str) -> DataFrame:
     """Stationary navigation share of each page (PageRank on transitions)."""
-    checkpoint_root(spark)
-    transitions = sessions.page_transitions(_accepted(spark, tables))
+    transitions = sessions.page_transitions(_session_input(spark, tables))
     return sessions.page_rank(transitions, lambda df: df.checkpoint())
