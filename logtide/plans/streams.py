@@ -12,17 +12,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logtide.operators import offsets
 from logtide.operators.messages import distinct_messages
 from logtide.operators.offsets import encoded_topic, from_committed, next_commits, transcoder_group
 from logtide.plans.common import avro_messages, consumer_offsets, raw_messages
-from logtide.schema import LOADER_GROUP, POINT_COLUMNS, SERVICES
+from logtide.schema import LOADER_GROUP, POINT_COLUMNS, REJECT_SCHEMA, SERVICES
 from logtide.session import work_folder
 from logtide.sources.topics import read_topic_files
 from logtide.streaming import live
 from logtide.streaming.pipelines import load, release, run_bounded, start_load, start_transcode, transcode, write_loaded, write_transcoded
-from logtide.streaming.sinks import batch_time
+from logtide.streaming.sinks import batch_time, read_table_or_empty
 
 KEY = ["topic", "partition", "offset"]
 
@@ -31,8 +32,15 @@ def _stream(spark: SparkSession, tables: str, name: str, topics: list[str] | Non
     return read_topic_files(spark, tables, topics=topics, stream=True, glob=f"{name}.parquet")
 
 
+ENCODED_OUTPUT_SCHEMA = T.StructType(
+    [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+     T.StructField("value", T.BinaryType()), T.StructField("topic", T.StringType())]
+)
+REJECT_OUTPUT_SCHEMA = T.StructType(REJECT_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
+
+
 def _encoded_output(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*KEY, "value")
+    return read_table_or_empty(spark, path, ENCODED_OUTPUT_SCHEMA).select(*KEY, "value")
 
 
 def transcode_stream_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -70,9 +78,9 @@ def resume_transcode_job(spark: SparkSession, tables: str) -> DataFrame:
     out, rej = os.path.join(root, "topics"), os.path.join(root, "rejects")
     write_transcoded(encoded, rejects, out, rej, 0)
     release(held)
-    done = spark.read.parquet(out).select(F.regexp_replace("topic", "_avro$", "").alias("topic"), "partition", "offset").unionByName(
-        spark.read.parquet(rej).select("topic", "partition", "offset")
-    ) if os.path.exists(rej) else None
+    done = read_table_or_empty(spark, out, ENCODED_OUTPUT_SCHEMA).select(
+        F.regexp_replace("topic", "_avro$", "").alias("topic"), "partition", "offset"
+    ).unionByName(read_table_or_empty(spark, rej, REJECT_OUTPUT_SCHEMA).select("topic", "partition", "offset"))
     now = spark.range(1).select(F.current_timestamp()).first()[0]
     next_commits(done, transcoder_group(F.col("topic")), now).write.mode("append").parquet(os.path.join(root, "commits"))
     return _encoded_output(spark, out)
@@ -106,15 +114,11 @@ def route_services_job(spark: SparkSession, tables: str) -> DataFrame:
         out, rej, ck = (os.path.join(base, p) for p in ("topics", "rejects", "checkpoint"))
         run_bounded(spark, start_transcode, _stream(spark, tables, "raw_messages", [service]), out, rej, ck,
                     name=f"transcode-{service}")
-        encoded = spark.read.parquet(out).filter(F.col("topic") == service + "_avro").select("partition", "offset")
-        rejected = spark.read.parquet(rej).select("partition", "offset") if os.path.exists(rej) else None
-        counts = encoded.agg(F.count(F.lit(1)).alias("encoded"))
-        if rejected is not None:
-            counts = counts.crossJoin(rejected.agg(F.count(F.lit(1)).alias("rejected"))) if False else counts.select(
-                "encoded", F.lit(rejected.count()).cast("bigint").alias("rejected")
-            )
-        else:
-            counts = counts.select("encoded", F.lit(0).cast("bigint").alias("rejected"))
+        encoded = read_table_or_empty(spark, out, ENCODED_OUTPUT_SCHEMA).filter(F.col("topic") == service + "_avro")
+        rejected = read_table_or_empty(spark, rej, REJECT_OUTPUT_SCHEMA)
+        counts = encoded.agg(F.count(F.lit(1)).alias("encoded")).select(
+            "encoded", F.lit(rejected.count()).cast("bigint").alias("rejected")
+        )
         rows.append(counts.select(
             F.lit(service).alias("source_topic"), F.lit(service + "_avro").alias("target_topic"),
             (F.col("encoded") + F.col("rejected")).alias("messages"), "encoded", "rejected",

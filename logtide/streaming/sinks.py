@@ -46,3 +46,14 @@ def batch_time(spark: SparkSession, table_path: str, batch_id: int):
     now = spark.range(1).select(F.current_timestamp().alias("time"))
     now.write.mode("overwrite").parquet(entry)
     return spark.read.parquet(entry).first()["time"]
+
+
+def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a Parquet table written by these sinks with a fixed schema; a
+    table that was never written, or holds no rows yet, reads as empty."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
