@@ -33,9 +33,6 @@ def distinct_messages(df: DataFrame, key: list[str] | None = None) -> DataFrame:
 def count_copies(messages: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset) with broker_time, key, value
     and ``copies``, the number of input rows carrying the key."""
-    return messages.groupBy(*MESSAGE_KEY).agg(
-        F.first("broker_time").alias("broker_time"),
-        F.first("key").alias("key"),
-        F.first("value").alias("value"),
-        F.count(F.lit(1)).alias("copies"),
-    )
+    # Copies are equal rows, so grouping by the whole row groups by key, and
+    # the only aggregation buffer is the count (a hash aggregation).
+    return messages.groupBy(*MESSAGE_KEY, "broker_time", "key", "value").agg(F.count(F.lit(1)).alias("copies"))

@@ -126,7 +126,7 @@ def retry_duplicates(messages: DataFrame) -> DataFrame:
     """Payloads carried by two or more distinct messages of a topic."""
     df = messages.filter(F.col("value").isNotNull() & (F.octet_length("value") > 0)).select(
         "topic", "partition", "offset", "broker_time", "value"
-    ).dropDuplicates(["topic", "partition", "offset"])
+    ).distinct()
     return df.groupBy("topic", "value").agg(
         F.count(F.lit(1)).alias("messages"),
         F.countDistinct("partition").cast("int").alias("partitions"),
