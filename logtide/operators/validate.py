@@ -79,14 +79,21 @@ def accepted_requests(
     extra: list[str] | None = None,
     envelope: bool = False,
     relative_urls: bool = False,
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """Typed records of the accepted raw messages, one per distinct message.
 
-    Parsing and typing run before the key shuffle, and rejected lines are
-    filtered out before it, so the deduplicating exchange carries only the
-    typed fields a caller keeps (Catalyst prunes the rest)."""
+    Parsing and typing run before the key shuffle, so the deduplicating
+    exchange carries typed fields, not raw payloads. ``columns`` narrows the
+    typed fields kept (the message key is always kept): grouping keys cannot
+    be pruned by the optimizer, so callers name what they use and the
+    exchange carries only that."""
     parsed = with_types(parse_messages(messages, envelope, relative_urls))
-    cols = typed_columns(parsed) + [F.col(c) for c in (extra or [])]
+    cols = typed_columns(parsed)
+    if columns is not None:
+        wanted = set(columns) | {"topic", "partition", "offset"}
+        cols = [c for c, name in zip(cols, TYPED_COLUMNS) if name in wanted]
+    cols = cols + [F.col(c) for c in (extra or [])]
     staged = parsed.select(*cols, raw_reject_code().alias("__code"))
     keep = [c for c in staged.columns if c != "__code"]
     # Deduplicate and decide in one hash aggregation: the reject code is an
