@@ -48,13 +48,15 @@ def publish_synthetic_traffic_job(spark: SparkSession, tables: str, n: int | Non
     return read_topic_files(spark, out).select("topic", "partition", "offset", "value")
 
 
-def _accepted(spark: SparkSession, tables: str, extra=None) -> DataFrame:
-    return accepted_requests(raw_messages(spark, tables), extra=extra)
+def _accepted(spark: SparkSession, tables: str, extra=None, columns=None) -> DataFrame:
+    return accepted_requests(raw_messages(spark, tables), extra=extra, columns=columns)
 
 
 def approx_distinct_clients_job(spark: SparkSession, tables: str) -> DataFrame:
     """HyperLogLog++ estimate of distinct clients per service and hour."""
-    return _accepted(spark, tables).groupBy("service", floor_timestamp(F.col("event_time"), 3600).alias("hour")).agg(
+    return _accepted(spark, tables, columns=["service", "event_time", "ip"]).groupBy(
+        "service", floor_timestamp(F.col("event_time"), 3600).alias("hour")
+    ).agg(
         F.count(F.lit(1)).alias("requests"),
         F.approx_count_distinct("ip", rsd=0.01).cast("double").alias("clients_estimate"),
     )
@@ -63,7 +65,9 @@ def approx_distinct_clients_job(spark: SparkSession, tables: str) -> DataFrame:
 def approx_byte_quantiles_job(spark: SparkSession, tables: str) -> DataFrame:
     """Median and tail byte counts per service from a quantile sketch."""
     q = F.percentile_approx("byte", [0.5, 0.95, 0.99], 10_000)
-    return _accepted(spark, tables).groupBy("service").agg(F.count(F.lit(1)).alias("requests"), q.alias("q")).select(
+    return _accepted(spark, tables, columns=["service", "byte"]).groupBy("service").agg(
+        F.count(F.lit(1)).alias("requests"), q.alias("q")
+    ).select(
         "service", "requests",
         F.col("q")[0].cast("double").alias("p50"), F.col("q")[1].cast("double").alias("p95"), F.col("q")[2].cast("double").alias("p99"),
     )
@@ -74,7 +78,7 @@ def approx_heavy_hitters_job(spark: SparkSession, tables: str, share: float = 0.
     partial-aggregated hash aggregation (memory per task bounded, spillable);
     the report threshold sits between share/2 and share, so every client at
     ``share`` is reported and none under share/2."""
-    req = _accepted(spark, tables)
+    req = _accepted(spark, tables, columns=["ip"])
     total = req.agg(F.count(F.lit(1))).scalar()
     per_ip = req.groupBy("ip").agg(F.count(F.lit(1)).alias("est_requests"))
     return per_ip.filter(F.col("est_requests") >= total * (0.75 * share))
@@ -83,7 +87,7 @@ def approx_heavy_hitters_job(spark: SparkSession, tables: str, share: float = 0.
 def sample_requests_job(spark: SparkSession, tables: str, fraction: float = 0.01, seed: int = DEFAULT_SEED) -> DataFrame:
     """Reproducible Bernoulli sample of accepted requests, decided by a hash
     of the seed and the message key."""
-    req = _accepted(spark, tables)
+    req = _accepted(spark, tables, columns=["service", "ip", "timestamp", "method", "url", "status", "byte"])
     u = synth.draw(seed, F.struct("topic", "partition", "offset").cast("string"), "sample")
     return req.filter(u < fraction).select(
         "topic", "partition", "offset", "service", "ip", "timestamp", "method", "url", "status", "byte"
@@ -93,7 +97,7 @@ def sample_requests_job(spark: SparkSession, tables: str, fraction: float = 0.01
 def client_kmeans_job(spark: SparkSession, tables: str, k: int = 4) -> DataFrame:
     """Clients clustered by standardised behaviour features."""
     checkpoint_root(spark)
-    feats = learning.client_features(_accepted(spark, tables), route_catalog(spark, tables))
+    feats = learning.client_features(_accepted(spark, tables, columns=["ip", "url", "status"]), route_catalog(spark, tables))
     feats = learning.standardise(feats.checkpoint(), learning.FEATURES)
     return learning.kmeans(feats, learning.FEATURES, k, lambda df: df.checkpoint()).select(
         "ip", *learning.FEATURES, F.col("cluster").cast("int")
@@ -103,18 +107,19 @@ def client_kmeans_job(spark: SparkSession, tables: str, k: int = 4) -> DataFrame
 def scanner_classifier_job(spark: SparkSession, tables: str) -> DataFrame:
     """Scanner score of every client, learned from analyst labels."""
     checkpoint_root(spark)
-    feats = learning.scanner_features(_accepted(spark, tables), route_catalog(spark, tables)).checkpoint()
+    req = _accepted(spark, tables, columns=["service", "ip", "url", "status", "method"])
+    feats = learning.scanner_features(req, route_catalog(spark, tables)).checkpoint()
     return learning.score_scanners(feats, client_labels(spark, tables))
 
 
 def traffic_forecast_job(spark: SparkSession, tables: str) -> DataFrame:
     """Next-day hourly request forecast per service from the week's history."""
-    return learning.hourly_forecast(_accepted(spark, tables, ["broker_time"]))
+    return learning.hourly_forecast(_accepted(spark, tables, ["broker_time"], columns=["service", "event_time"]))
 
 
 def traffic_spike_zscore_job(spark: SparkSession, tables: str) -> DataFrame:
     """Five-minute buckets whose server errors jump over the previous hour."""
-    req = _accepted(spark, tables)
+    req = _accepted(spark, tables, columns=["service", "event_time", "status"])
     bucket = floor_timestamp(F.col("event_time"), 300)
     counts = req.groupBy("service", bucket.alias("bucket_start")).agg(
         F.count(F.lit(1)).alias("requests"),
@@ -168,7 +173,7 @@ def hourly_rollup_upsert_job(spark: SparkSession, tables: str) -> DataFrame:
     distributed aggregation of their partials. The table records which
     batches it holds, and a batch already recorded is not merged again, so
     a replayed batch does not double-count."""
-    partials = rollup_partials(_accepted(spark, tables, ["broker_time"]))
+    partials = rollup_partials(_accepted(spark, tables, ["broker_time"], columns=["service", "event_time", "byte", "status"]))
     out = work_folder(spark, "rollup")
     ledger = os.path.join(out, "_batches")
     partials.select("batch").distinct().write.mode("append").parquet(ledger)
