@@ -12,7 +12,7 @@ from logtide.plans import ingest, reports
 from logtide.plans.common import raw_messages
 from tests.compare import normalise, spark_rows
 from tests.conftest import tables_dir
-from tests.reference_python import accepted
+from tests.plain_python import accepted
 
 TYPED = ["topic", "partition", "offset", "service", "ip", "timestamp", "method", "url", "http_version", "status", "byte"]
 

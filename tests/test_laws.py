@@ -120,11 +120,11 @@ def test_scanner_classifier_quality(spark):
     scores = models.scanner_classifier_job(spark, folder)
     labels = models.client_labels(spark, folder)
     volume = accepted_requests(models.raw_messages(spark, folder)).groupBy("ip").agg(F.count(F.lit(1)).alias("n"))
-    judged = scores.join(labels, "ip").join(volume, "ip").filter(F.col("n") >= 5).collect()
-    assert judged
-    agree = sum(r.predicted == r.label for r in judged) / len(judged)
-    scanners = [r for r in judged if r.label == "scanner"]
+    checked = scores.join(labels, "ip").join(volume, "ip").filter(F.col("n") >= 5).collect()
+    assert checked
+    agree = sum(r.predicted == r.label for r in checked) / len(checked)
+    scanners = [r for r in checked if r.label == "scanner"]
     assert agree >= 0.9
     if scanners:
         assert sum(r.predicted == "scanner" for r in scanners) / len(scanners) >= 0.8
-    assert all(0.0 <= r.score <= 1.0 for r in judged) and not any(math.isnan(r.score) for r in judged)
+    assert all(0.0 <= r.score <= 1.0 for r in checked) and not any(math.isnan(r.score) for r in checked)
