@@ -4,7 +4,7 @@ A session is a run of one client's requests (ordered by event time, then
 topic, partition, offset) with gaps below 30 minutes. A single client may
 send a large share of all traffic, so ordering work is split by (client,
 time chunk): each chunk is ordered on its own, and only a per-chunk summary
-(first and last request) is ordered per client to stitch chunks together.
+(last request) is ordered per client to stitch chunks together.
 The per-client tables that remain are one row per chunk or per session
 segment, never one row per request.
 """
@@ -19,7 +19,9 @@ from logtide.functions.urls import url_path
 from logtide.operators.traffic import count_all
 
 GAP_SECONDS = 30 * 60
-CHUNK_SECONDS = 3600
+# Ordering is split into chunks of this much event time per client, so even a
+# client sending a large share of all traffic is ordered in many small tasks.
+CHUNK_SECONDS = 600
 ORDER = ["__t", "topic", "partition", "offset"]
 
 

@@ -182,7 +182,7 @@ def client_first_last_seen_job(spark: SparkSession, tables: str) -> DataFrame:
     stored = stored_points(spark, tables).select(
         "ip", epoch_ns_to_timestamp(F.col("timestamp")).alias("seen"), F.lit(1).alias("s"), F.lit(0).alias("n")
     )
-    fresh = accepted_requests(raw_messages(spark, tables)).select(
+    fresh = accepted_requests(raw_messages(spark, tables), columns=["ip", "event_time"]).select(
         "ip", F.col("event_time").alias("seen"), F.lit(0).alias("s"), F.lit(1).alias("n")
     )
     clients = stored.unionByName(fresh).groupBy("ip").agg(
@@ -197,10 +197,11 @@ def client_first_last_seen_job(spark: SparkSession, tables: str) -> DataFrame:
 def new_clients_daily_job(spark: SparkSession, tables: str) -> DataFrame:
     """Clients first seen each day that the point table never saw."""
     known = stored_points(spark, tables).select("ip").distinct()
-    req = accepted_requests(raw_messages(spark, tables)).select("ip", "event_time")
-    per_ip = req.join(known, "ip", "left_anti").groupBy("ip").agg(
-        F.min("event_time").alias("first"), F.count(F.lit(1)).alias("n")
-    )
+    req = accepted_requests(raw_messages(spark, tables), columns=["ip", "event_time"])
+    # Collapse requests to one row per client first (partial aggregation
+    # absorbs a hot client), then drop the known clients.
+    per_ip = req.groupBy("ip").agg(F.min("event_time").alias("first"), F.count(F.lit(1)).alias("n"))
+    per_ip = per_ip.join(known, "ip", "left_anti")
     return per_ip.groupBy(utc_date(F.col("first")).alias("first_day")).agg(
         F.count(F.lit(1)).alias("new_clients"), F.sum("n").cast("bigint").alias("new_client_requests")
     )
