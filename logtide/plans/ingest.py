@@ -155,7 +155,7 @@ def invalid_utf8_payloads_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def url_parts_job(spark: SparkSession, tables: str) -> DataFrame:
     """Scheme, host, port, path and query of each accepted request URL."""
-    typed = accepted_requests(raw_messages(spark, tables)).select(*KEY, "url")
+    typed = accepted_requests(raw_messages(spark, tables), columns=["url"]).select(*KEY, "url")
     u = F.col("url")
     return typed.select(
         *KEY,

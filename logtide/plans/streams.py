@@ -237,5 +237,5 @@ def late_drop_audit_stream_job(spark: SparkSession, tables: str) -> DataFrame:
     """Per service and hour, requests a two-hour watermark would drop."""
     from logtide.operators.validate import accepted_requests
 
-    requests = accepted_requests(raw_messages(spark, tables), extra=["broker_time"])
+    requests = accepted_requests(raw_messages(spark, tables), extra=["broker_time"], columns=["service", "event_time"])
     return live.late_drops(requests)
