@@ -13,6 +13,19 @@ import duckdb
 TABLES = ["raw_messages", "avro_messages", "stored_points", "consumer_offsets", "route_catalog", "client_labels"]
 
 
+class Approx(float):
+    """A float that compares equal within a relative 1e-9 (sums of floats
+    depend on the order the engines add them in). Hashes to a coarse bucket
+    so equal-looking rows meet in a Counter; ``assert_same`` compares
+    within the tolerance."""
+
+    def __eq__(self, other):
+        return isinstance(other, float) and math.isclose(self, other, rel_tol=1e-9, abs_tol=1e-12)
+
+    def __hash__(self):
+        return 0
+
+
 def _norm(v):
     if v is None:
         return None
@@ -23,9 +36,9 @@ def _norm(v):
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+        return None if math.isnan(v) else Approx(v)
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 9)
+        return Approx(float(v))
     if isinstance(v, bool):
         return v
     if isinstance(v, (list, tuple)):
