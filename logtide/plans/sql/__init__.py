@@ -2,7 +2,8 @@
 registered as views under their names. Used by the tests as an independent
 second implementation. One file per job, named after it. A statement whose
 first line is ``-- uses: NAME`` is preceded by the shared steps in
-``_NAME.sql`` (a list of named subqueries)."""
+``_NAME.sql`` (a list of named subqueries); several names are separated
+by commas and included in order."""
 
 from __future__ import annotations
 
@@ -13,7 +14,10 @@ def _expand(text: str) -> str:
     first, _, body = text.partition("\n")
     if not first.startswith("-- uses:"):
         return text
-    shared = resources.files(__package__).joinpath(f"_{first.split(':', 1)[1].strip()}.sql").read_text()
+    names = [n.strip() for n in first.split(":", 1)[1].split(",")]
+    shared = ",\n".join(
+        resources.files(__package__).joinpath(f"_{n}.sql").read_text().rstrip() for n in names
+    )
     body = body.lstrip()
     if body[:4].upper() == "WITH":
         return "WITH " + shared.rstrip() + ",\n" + body[4:].lstrip()
