@@ -60,7 +60,13 @@ def alerts(windows: DataFrame, min_errors: int = 5, min_share: float = 0.2) -> D
     )
 
 
-def sessions(requests: DataFrame, gap: str = "30 minutes") -> DataFrame:
+# Spark joins two session windows that touch, so requests exactly one gap
+# apart would merge; a gap one microsecond shorter makes a pause of 30
+# minutes or more start a new session.
+SESSION_GAP = "29 minutes 59 seconds 999999 microseconds"
+
+
+def sessions(requests: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
     """Client sessions by inactivity gap, emitted when they close."""
     return requests.groupBy("ip", F.session_window("event_time", gap).alias("session")).agg(
         F.count(F.lit(1)).alias("requests"),
