@@ -27,7 +27,7 @@ from logtide.sources.tables import read_table
 #: Marks the last symbol of a word; words are held as one character for each byte.
 END = "Ā"
 #: Words whose encoding a worker remembers between batches.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 
 def byte_of_sign() -> dict[str, str]:
@@ -148,9 +148,10 @@ class TrieEncoder:
     def encode(self, texts: list[str | None]) -> Iterator[tuple[str, str]]:
         """(token ids, decoded text) of each text, both joined by spaces."""
         split = [self.split(t or "") for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known = dict(self.specials)
-        self.learn(set().union(*split).difference(self.known))
+        words = set().union(*split)
+        if len(self.known) > REMEMBERED:  # go on with the frequent ones
+            self.known = {w: known for w, known in self.known.items() if w in words} | self.specials
+        self.learn(words.difference(self.known))
         find = self.known.__getitem__
         for words in split:
             found = list(map(find, words))
@@ -183,7 +184,7 @@ def encode_documents(docs: DataFrame, *, tokenizer: str | None = None, key: str
         coder = encoder(spec.value)
         for batch in batches:
             texts = batch["text"].tolist()
-            for a, b in slices(texts):
+            for a, b in slices(texts, 1 << 22):
                 ids, decoded = zip(*coder.encode(texts[a:b]))
                 yield pd.DataFrame({"key": batch["key"].iloc[a:b], "token_ids": ids, "decoded": decoded})
 
