@@ -25,7 +25,7 @@ MAX_OFFSET_MINUTES = 18 * 60
 
 def floor_div(x: Column, d: int) -> Column:
     """Integer floor division, exact for 64-bit values (no double rounding)."""
-    return F.call_function("div", x - F.pmod(x, F.lit(d)), F.lit(d))
+    return F.call_function("div", x, F.lit(d)) - F.when(x % d < 0, 1).otherwise(0)
 
 
 def rfc3339_parts(text: Column) -> Column:

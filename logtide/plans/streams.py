@@ -9,7 +9,9 @@ own named checkpoint, waits, and returns what the sink holds. The same
 from __future__ import annotations
 
 import os
+from functools import reduce
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +20,7 @@ from logtide.operators import offsets
 from logtide.operators.messages import distinct_messages
 from logtide.operators.offsets import encoded_topic, from_committed, next_commits, transcoder_group
 from logtide.plans.common import avro_messages, consumer_offsets, raw_messages
-from logtide.schema import LOADER_GROUP, POINT_COLUMNS, REJECT_SCHEMA, SERVICES
+from logtide.schema import LOADER_GROUP, POINT_COLUMNS, POINT_SCHEMA, REJECT_SCHEMA, SERVICES
 from logtide.session import work_folder
 from logtide.sources.topics import read_topic_files
 from logtide.streaming import live
@@ -56,7 +58,7 @@ def load_stream_job(spark: SparkSession, tables: str) -> DataFrame:
     root = work_folder(spark, "load")
     pts, rejects, ck = (os.path.join(root, p) for p in ("points", "rejects", "checkpoint"))
     run_bounded(spark, start_load, _stream(spark, tables, "avro_messages"), pts, rejects, ck, name="load")
-    return spark.read.parquet(pts).select(*POINT_COLUMNS)
+    return read_table_or_empty(spark, pts, POINT_SCHEMA).select(*POINT_COLUMNS)
 
 
 def ingest_end_to_end_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -64,7 +66,7 @@ def ingest_end_to_end_job(spark: SparkSession, tables: str) -> DataFrame:
     root = work_folder(spark, "ingest")
     pts, rejects, ck = (os.path.join(root, p) for p in ("points", "rejects", "checkpoint"))
     run_bounded(spark, start_load, _stream(spark, tables, "raw_messages"), pts, rejects, ck, name="ingest", raw=True)
-    return spark.read.parquet(pts).select(*POINT_COLUMNS)
+    return read_table_or_empty(spark, pts, POINT_SCHEMA).select(*POINT_COLUMNS)
 
 
 def resume_transcode_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -97,36 +99,48 @@ def resume_load_job(spark: SparkSession, tables: str) -> DataFrame:
     points, rejects = load(todo, time, 0, held)
     write_loaded(points, rejects, pts, rej, 0)
     release(held)
-    done = spark.read.parquet(pts).select("topic", "partition", "offset").unionByName(
-        spark.read.parquet(rej).select("topic", "partition", "offset")
+    done = read_table_or_empty(spark, pts, POINT_SCHEMA).select("topic", "partition", "offset").unionByName(
+        read_table_or_empty(spark, rej, REJECT_OUTPUT_SCHEMA).select("topic", "partition", "offset")
     )
     next_commits(done, F.lit(LOADER_GROUP), time).write.mode("append").parquet(os.path.join(root, "commits"))
-    return spark.read.parquet(pts).select(*POINT_COLUMNS)
+    return read_table_or_empty(spark, pts, POINT_SCHEMA).select(*POINT_COLUMNS)
 
 
 def route_services_job(spark: SparkSession, tables: str) -> DataFrame:
     """Each service's raw topic transcoded by its own query (own checkpoint,
     can fail alone) into its own encoded topic; per-route counts."""
     root = work_folder(spark, "routes")
-    rows = []
-    for service in SERVICES:
-        base = os.path.join(root, service)
-        out, rej, ck = (os.path.join(base, p) for p in ("topics", "rejects", "checkpoint"))
-        run_bounded(spark, start_transcode, _stream(spark, tables, "raw_messages", [service]), out, rej, ck,
-                    name=f"transcode-{service}")
-        encoded = read_table_or_empty(spark, out, ENCODED_OUTPUT_SCHEMA).filter(F.col("topic") == service + "_avro")
-        rejected = read_table_or_empty(spark, rej, REJECT_OUTPUT_SCHEMA)
-        counts = encoded.agg(F.count(F.lit(1)).alias("encoded")).select(
-            "encoded", F.lit(rejected.count()).cast("bigint").alias("rejected")
-        )
-        rows.append(counts.select(
-            F.lit(service).alias("source_topic"), F.lit(service + "_avro").alias("target_topic"),
-            (F.col("encoded") + F.col("rejected")).alias("messages"), "encoded", "rejected",
-        ))
-    out_df = rows[0]
-    for r in rows[1:]:
-        out_df = out_df.unionByName(r)
-    return out_df
+    places = {service: os.path.join(root, service) for service in SERVICES}
+    running = {
+        service: start_transcode(_stream(spark, tables, "raw_messages", [service]), f"{base}/topics", f"{base}/rejects",
+                                 f"{base}/checkpoint", name=f"transcode-{service}")
+        for service, base in places.items()
+    }
+    wait_for_all(running)
+    sources = distinct_messages(raw_messages(spark, tables)).groupBy("topic").agg(F.count("*").alias("messages"))
+    counts = [
+        read_table_or_empty(spark, f"{base}/{kind}", schema).agg(F.count("*").alias("n"))
+        .select(F.lit(service).alias("source_topic"), F.lit(column).alias("part"), "n")
+        for service, base in places.items()
+        for kind, schema, column in (("topics", ENCODED_OUTPUT_SCHEMA, "encoded"), ("rejects", REJECT_OUTPUT_SCHEMA, "rejected"))
+    ]
+    written = reduce(DataFrame.unionByName, counts).groupBy("source_topic").pivot("part", ["encoded", "rejected"]).agg(F.sum("n"))
+    return written.join(sources.withColumnRenamed("topic", "source_topic"), "source_topic", "left").select(
+        "source_topic", F.concat("source_topic", F.lit("_avro")).alias("target_topic"),
+        F.coalesce("messages", F.lit(0).cast("bigint")).alias("messages"), "encoded", "rejected",
+    )
+
+
+def wait_for_all(running: dict) -> None:
+    """Wait for every named query; only then report those that failed."""
+    failed = {}
+    for name, query in running.items():
+        try:
+            query.awaitTermination()
+        except StreamingQueryException as error:
+            failed[name] = error
+    if failed:
+        raise RuntimeError(f"routes failed: {failed}")
 
 
 def _run_windows(spark: SparkSession, tables: str, name: str, build, key_names, value_names, extra=None):
@@ -220,7 +234,7 @@ def live_service_totals_stream_job(spark: SparkSession, tables: str) -> DataFram
     root = work_folder(spark, "totals")
     out, ck = os.path.join(root, "out"), os.path.join(root, "checkpoint")
     raw = _stream(spark, tables, "raw_messages")
-    requests = live.stream_requests(raw)
+    requests = live.stream_requests(raw, watermark=None)
 
     def replace(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out)

@@ -21,10 +21,15 @@ from logtide.schema import MESSAGE_KEY
 EVENT_WATERMARK = "2 hours"
 
 
-def stream_requests(messages: DataFrame, watermark: str = EVENT_WATERMARK, extra: list[str] | None = None) -> DataFrame:
-    """Accepted typed requests of a message stream, one per message key."""
+def stream_requests(messages: DataFrame, watermark: str | None = EVENT_WATERMARK, extra: list[str] | None = None) -> DataFrame:
+    """Accepted typed requests of a message stream, one per message key.
+
+    Without a watermark nothing is ever too late, and the state keeps the key of
+    every message."""
     classified = classify_raw(messages).filter(F.col("reject_reason").isNull())
     typed = classified.select(*typed_columns(classified), *[F.col(c) for c in (extra or [])])
+    if watermark is None:
+        return typed.dropDuplicates(MESSAGE_KEY)
     return typed.withWatermark("event_time", watermark).dropDuplicatesWithinWatermark(MESSAGE_KEY)
 
 

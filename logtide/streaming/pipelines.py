@@ -10,9 +10,9 @@ bounded runs and by ``foreachBatch`` of a stream:
 * ``ingest``: both at once (the datum need not be materialised, since
   decoding it gives back exactly the parsed strings).
 
-Streams read topic folders (or Kafka), drop replayed copies within a
-watermark on broker time, and write through replay-safe sinks; every query
-has its own checkpoint.
+Streams read topic folders (or Kafka), drop copies of messages that their
+tables already hold, and write through replay-safe sinks; every query has its
+own checkpoint.
 """
 
 from __future__ import annotations
@@ -27,10 +27,8 @@ from logtide.operators.offsets import encoded_topic
 from logtide.operators.parse import parse_messages
 from logtide.operators.validate import raw_reject_reason, with_types
 from logtide.operators.wire import classify_encoded, encoded_value, service_of
-from logtide.schema import MEASUREMENT, MESSAGE_KEY, POINT_COLUMNS, REJECT_COLUMNS
-from logtide.streaming.sinks import batch_time, overwrite_partitions
-
-KEY = MESSAGE_KEY
+from logtide.schema import MEASUREMENT, POINT_COLUMNS, REJECT_COLUMNS
+from logtide.streaming.sinks import batch_time, overwrite_partitions, unseen_messages
 
 
 def _fail_on(reason: F.Column) -> F.Column:
@@ -115,20 +113,6 @@ def ingest(messages: DataFrame, time, batch_id: int, held: list | None = None) -
     return points, rejects
 
 
-# Replayed copies cannot arrive later than the topic keeps messages, so the
-# deduplication state only needs to cover the topic retention.
-TOPIC_RETENTION = "1 day"
-
-
-def _dedupe_stream(messages: DataFrame, watermark: str | None) -> DataFrame:
-    """Drop replayed copies of a key. On a stream, keys are remembered for
-    ``watermark`` of broker time (default: the topic retention), which bounds
-    the state; only messages older than the retention could be dropped."""
-    if messages.isStreaming:
-        return messages.withWatermark("broker_time", watermark or TOPIC_RETENTION).dropDuplicatesWithinWatermark(KEY)
-    return messages.dropDuplicates(KEY)
-
-
 def write_transcoded(encoded: DataFrame, rejects: DataFrame, out_path: str, reject_path: str, batch_id: int) -> None:
     """Write one batch's encoded rows (by topic) and rejects, replay-safe."""
     overwrite_partitions(
@@ -152,19 +136,16 @@ def start_transcode(
     checkpoint: str,
     name: str = "transcode",
     on_error: str = "quarantine",
-    watermark: str = TOPIC_RETENTION,
     available_now: bool = True,
 ):
     """Start the transcode stream from a streaming DataFrame of raw messages."""
-    deduped = _dedupe_stream(messages, watermark)
-
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         held: list = []
-        encoded, rejects = transcode(batch, on_error, held)
+        encoded, rejects = transcode(unseen_messages(batch, [out_path, reject_path], batch_id), on_error, held)
         write_transcoded(encoded, rejects, out_path, reject_path, batch_id)
         release(held)
 
-    writer = deduped.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(each_batch)
+    writer = messages.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(each_batch)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -176,23 +157,21 @@ def start_load(
     reject_path: str,
     checkpoint: str,
     name: str = "load",
-    watermark: str = TOPIC_RETENTION,
     available_now: bool = True,
     raw: bool = False,
 ):
     """Start the load stream from encoded messages (or raw ones when ``raw``,
     which fuses transcode and load)."""
-    deduped = _dedupe_stream(messages, watermark)
-
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         time = batch_time(spark, points_path, batch_id)
         held: list = []
-        points, rejects = (ingest if raw else load)(batch, time, batch_id, held)
+        fresh = unseen_messages(batch, [points_path, reject_path], batch_id)
+        points, rejects = (ingest if raw else load)(fresh, time, batch_id, held)
         write_loaded(points, rejects, points_path, reject_path, batch_id)
         release(held)
 
-    writer = deduped.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(each_batch)
+    writer = messages.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(each_batch)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -10,11 +10,21 @@ batch reuses the instant (and hence the same date partitions).
 from __future__ import annotations
 
 import os
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logtide.schema import MESSAGE_KEY
+from logtide.session import checkpoint_root
+
+# What tells which messages a sink's table holds.
+WRITTEN_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()), T.StructField("batch_id", T.LongType()),
+])
 LEDGER_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("time", T.TimestampType())])
 
 
@@ -37,10 +47,7 @@ def batch_time(spark: SparkSession, table_path: str, batch_id: int):
     the recorded one on a retry, else the current instant, recorded now."""
     ledger = os.path.join(table_path, "_batches")
     entry = os.path.join(ledger, f"batch_id={batch_id}")
-    try:
-        rows = spark.read.parquet(entry).collect()
-    except Exception:
-        rows = []
+    rows = read_table_or_empty(spark, entry, T.StructType([T.StructField("time", T.TimestampType())])).collect()
     if rows:
         return rows[0]["time"]
     now = spark.range(1).select(F.current_timestamp().alias("time"))
@@ -48,6 +55,40 @@ def batch_time(spark: SparkSession, table_path: str, batch_id: int):
     return spark.read.parquet(entry).first()["time"]
 
 
+def unseen_messages(batch: DataFrame, paths: list[str], batch_id: int) -> DataFrame:
+    """One row for each message of ``batch`` that no other batch has written to
+    the tables at ``paths``.
+
+    Copies of a message can come at any distance, so nothing is forgotten by
+    time. Only the offsets that the batch spans are looked up, as plain bounds
+    that Parquet files are skipped by. What an earlier attempt at this batch
+    wrote doesn't count, since this attempt replaces it."""
+    spark = batch.sparkSession
+    spans = batch.groupBy("topic", "partition").agg(F.min("offset").alias("low"), F.max("offset").alias("high")).collect()
+    distinct = batch.dropDuplicates(MESSAGE_KEY)
+    if not spans:
+        return distinct
+    within = reduce(or_, [
+        (F.col("source") == plain_topic(F.lit(s["topic"]))) & (F.col("partition") == s["partition"]) & F.col("offset").between(s["low"], s["high"])
+        for s in spans
+    ])
+    written = reduce(DataFrame.unionByName, [read_table_or_empty(spark, p, WRITTEN_SCHEMA).select(*WRITTEN_SCHEMA.names) for p in paths]) \
+        .where(F.col("batch_id") != batch_id).withColumn("source", plain_topic(F.col("topic"))) \
+        .where(F.col("offset").between(min(s["low"] for s in spans), max(s["high"] for s in spans)) & within) \
+        .select("source", "partition", "offset")
+    # Few keys remain. Writing them down keeps the batch's plan free of the
+    # tables that the batch is about to write.
+    checkpoint_root(spark)
+    written = written.checkpoint()
+    return distinct.withColumn("source", plain_topic(F.col("topic"))) \
+        .join(written, ["source", "partition", "offset"], "left_anti").select(batch.columns)
+
+
+def plain_topic(topic: F.Column) -> F.Column:
+    """The raw topic's name, for itself and for its encoded topic."""
+    return F.regexp_replace(topic, "_avro$", "")
+
+
 def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet table written by these sinks with a fixed schema; a
     table that was never written, or holds no rows yet, reads as empty."""

@@ -5,11 +5,13 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from logtide.functions.timefmt import floor_div
 from logtide.operators.messages import distinct_messages
 from logtide.plans.common import raw_messages
 from logtide.schema import MESSAGE_SCHEMA, POINT_COLUMNS
 from logtide.sources.topics import read_topic_files
-from logtide.streaming.pipelines import ingest, run_bounded, start_transcode, transcode, write_loaded
+from logtide.streaming.pipelines import ingest, run_bounded, start_load, start_transcode, transcode, write_loaded
+from logtide.streaming.sinks import unseen_messages
 from tests.compare import normalise, spark_rows
 from tests.conftest import tables_dir
 
@@ -79,3 +81,38 @@ def test_fail_mode_stops_at_first_bad_line(spark):
     encoded, _ = transcode(msgs, on_error="fail")
     with pytest.raises(Exception):
         encoded.write.format("noop").mode("overwrite").save()
+
+
+LINE = '192.0.2.1 - - [{}] "GET https://user.shopfront.test/ HTTP/1.1" 200 5000\n'
+
+
+def test_late_messages_and_copies_across_batches(spark):
+    """Files out of time order, one batch each: a message days older than the
+    rest arrives, and copies of earlier messages are not written again."""
+    import datetime as dt
+
+    work = tempfile.mkdtemp(prefix="late-test-")
+    day = dt.datetime(2026, 3, 5, 12, tzinfo=dt.timezone.utc)
+    files = [[(0, 0), (1, 0), (1, 0)], [(2, -3), (0, 0)], [(3, 1), (2, -3), (4, -6)]]  # (offset, days after)
+    for i, rows in enumerate(files):
+        rows = [("user", 0, o, day + dt.timedelta(days=d), 0, None,
+                 bytearray(LINE.format((day + dt.timedelta(days=d)).strftime("%Y-%m-%dT%H:%M:%SZ")), "ascii") if o != 3 else None) for o, d in rows]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{work}/staged{i}")
+        part = next(n for n in os.listdir(f"{work}/staged{i}") if n.endswith(".parquet"))
+        os.makedirs(f"{work}/source", exist_ok=True)
+        os.link(f"{work}/staged{i}/{part}", f"{work}/source/{i}.parquet")
+        os.utime(f"{work}/source/{i}.parquet", (1e9 + i, 1e9 + i))
+    for start, raw in ((start_transcode, {}), (start_load, {"raw": True})):
+        out, rejects, ck = (f"{work}/{start.__name__}-{p}" for p in ("out", "rejects", "ck"))
+        run_bounded(spark, start, read_topic_files(spark, f"{work}/source", stream=True, max_files_per_trigger=1), out, rejects, ck, **raw)
+        assert sorted(r.offset for r in spark.read.parquet(out).collect()) == [0, 1, 2, 4]
+        assert [r.offset for r in spark.read.parquet(rejects).collect()] == [3]
+        # A retry of the last batch must not take its own first attempt for a copy.
+        again = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{work}/source/2.parquet")
+        assert sorted(r.offset for r in unseen_messages(again, [out, rejects], 2).collect()) == [3, 4]
+
+
+def test_floor_division_at_both_ends_of_the_range(spark):
+    values = [-(2**63), -(2**63) + 1, -1_000_000_001, -1, 0, 1, 999, 2**63 - 1]
+    df = spark.createDataFrame([(v,) for v in values], "x long")
+    assert [r[0] for r in df.select(floor_div(F.col("x"), 1000)).collect()] == [v // 1000 for v in values]
