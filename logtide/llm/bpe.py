@@ -27,7 +27,7 @@ from logtide.sources.tables import read_table
 #: Marks the last symbol of a word; words are held as one character for each byte.
 END = "Ā"
 #: Words whose encoding a worker remembers between batches.
-REMEMBERED = 200_000
+REMEMBERED = 150_000
 
 
 def byte_of_sign() -> dict[str, str]:

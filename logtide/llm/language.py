@@ -28,7 +28,7 @@ WORDS, GRAMS = 200_000, 200_000
 #: Added to every count.
 SMOOTHING = 0.5
 #: Written words whose scores a worker remembers between batches.
-REMEMBERED = 500_000
+REMEMBERED = 150_000
 LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 
 
@@ -64,10 +64,14 @@ class Model:
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """(language, probability) of each text."""
-        if len(self.known) > REMEMBERED or self.rows is None:
-            self.known, self.rows = {}, np.zeros((0, len(self.languages) + 1), np.float32)
         split = [split_words(t or "") for t in texts]
-        new = list(set().union(*split).difference(self.known))
+        words = set().union(*split)
+        if self.rows is None:
+            self.rows = np.zeros((0, len(self.languages) + 1), np.float32)
+        if len(self.known) > REMEMBERED:  # go on with the frequent ones
+            kept = [w for w in self.known if w in words]
+            self.rows, self.known = self.rows[[self.known[w] for w in kept]], dict(zip(kept, range(len(kept))))
+        new = list(words.difference(self.known))
         if new:
             self.rows = np.concatenate([self.rows, np.array([self.of_written(w) for w in new], np.float32)])
             self.known.update(zip(new, range(len(self.known), len(self.rows))))
@@ -128,7 +132,7 @@ def predict_languages(docs: DataFrame, model: Model, *, text: str = "text", into
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch.tolist()
-            found = [row for a, b in slices(texts) for row in shared.value.predict(texts[a:b])]
+            found = [row for a, b in slices(texts, 1 << 22) for row in shared.value.predict(texts[a:b])]
             yield pd.DataFrame(found, columns=["lang_pred", "score"])
 
     return docs.withColumn(into, predict(F.col(text)))
