@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+import uuid
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from math import inf
@@ -21,6 +22,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtide.llm.tables import once_in_worker
 from logtide.llm.words import slices, split_words
 from logtide.sources.tables import read_table
 
@@ -158,12 +160,6 @@ class TrieEncoder:
             yield " ".join([f[0] for f in found]), " ".join([f[1] for f in found])
 
 
-@lru_cache(maxsize=1)
-def encoder(spec: str) -> TrieEncoder:
-    """One encoder for each worker process."""
-    return TrieEncoder(spec)
-
-
 def tokenizer_file(path: str | None, name: str = "word_bpe_49k.json") -> str:
     """Text of a tokenizer file, read where the job is started, so that the
     other machines don't need it. The folder TOKENIZER_DIR names is the default."""
@@ -178,10 +174,10 @@ def encode_documents(docs: DataFrame, *, tokenizer: str | None = None, key: str
     gives, special tokens included. A null or empty text has no tokens and two
     empty strings. Repeated rows each keep their row, and other columns are not
     looked at. The tokenizer file, of a few megabytes, is broadcast."""
-    spec = docs.sparkSession.sparkContext.broadcast(tokenizer_file(tokenizer))
+    spec, name = docs.sparkSession.sparkContext.broadcast(tokenizer_file(tokenizer)), uuid.uuid4().hex
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coder = encoder(spec.value)
+        coder = once_in_worker(name, lambda: TrieEncoder(spec.value))
         for batch in batches:
             texts = batch["text"].tolist()
             for a, b in slices(texts, 1 << 22):

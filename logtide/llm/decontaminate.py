@@ -9,6 +9,7 @@ whatever order its parts stand."""
 from __future__ import annotations
 
 import heapq
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.llm.tables import keep
+from logtide.llm.tables import keep, once_in_worker
 from logtide.llm.words import slices, split_words
 from logtide.sources.tables import read_table
 
@@ -170,13 +171,14 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, *, key: str = "doc_id
     spark, kind = docs.sparkSession, dict(docs.dtypes)[key]
     schema, found = f"key {kind}, item_id long, coverage double, tiles int", None
     for rows in passes(benchmark, item, item_text, pass_chars):
-        shared = spark.sparkContext.broadcast(Passages.of(rows))
+        shared, name = spark.sparkContext.broadcast(Passages.of(rows)), uuid.uuid4().hex
 
-        def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
+        def search(batches: Iterator[pd.DataFrame], shared=shared, name=name) -> Iterator[pd.DataFrame]:
+            passages = once_in_worker(name, lambda: shared.value)
             for batch in batches:
                 texts = batch["text"].tolist()
                 for a, b in slices(texts):
-                    leaks = pd.DataFrame(shared.value.leaks(texts[a:b], coverage), columns=["at", "item_id", "coverage", "tiles"])
+                    leaks = pd.DataFrame(passages.leaks(texts[a:b], coverage), columns=["at", "item_id", "coverage", "tiles"])
                     yield leaks.assign(key=batch["key"].to_numpy()[a:b][leaks["at"].to_numpy(int)])[["key", "item_id", "coverage", "tiles"]]
 
         part = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInPandas(search, schema)

@@ -6,8 +6,9 @@ any is known."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -15,8 +16,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.llm.tables import held_out, keep
-from logtide.llm.words import slices, split_words
+from logtide.llm.tables import held_out, keep, once_in_worker
+from logtide.llm.words import WordTable, slices
 from logtide.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -32,6 +33,12 @@ REMEMBERED = 150_000
 LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 
 
+def letters(written: str) -> list[str]:
+    """The words of a string in lower case: its runs of letters."""
+    written = written.lower()
+    return [written] if written.isalpha() else LETTERS.findall(written)
+
+
 @dataclass
 class Model:
     """Log frequencies: a row of ``scores`` for each word and n-gram."""
@@ -40,42 +47,42 @@ class Model:
     words: dict[str, int]
     grams: dict[str, int]
     scores: np.ndarray
-    known: dict[str, int] = field(default_factory=dict)
-    rows: np.ndarray | None = None
 
-    def __getstate__(self):
-        return self.__dict__ | {"known": {}, "rows": None}
-
-    def of_word(self, word: str) -> np.ndarray:
+    def known_parts(self, word: str) -> list[int]:
+        """The row of a known word, otherwise those of its longest known n-grams."""
         row = self.words.get(word)
         if row is not None:
-            return self.scores[row]
+            return [row]
         marked = f"^{word}$"
         for size in range(min(LONGEST, len(marked)), 0, -1):
             found = [self.grams[g] for i in range(len(marked) - size + 1) if (g := marked[i : i + size]) in self.grams]
             if found:
-                return self.scores[found].mean(0)
-        return np.zeros(len(self.languages), np.float32)
-
-    def of_written(self, written: str) -> np.ndarray:
-        """Scores of what stands between white space, and its number of words."""
-        words = LETTERS.findall(written.lower())
-        return np.append(np.sum([self.of_word(w) for w in words], axis=0) if words else np.zeros(len(self.languages)), len(words))
-
-    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
-        """(language, probability) of each text."""
-        split = [split_words(t or "") for t in texts]
-        words = set().union(*split)
-        if self.rows is None:
-            self.rows = np.zeros((0, len(self.languages) + 1), np.float32)
-        if len(self.known) > REMEMBERED:  # go on with the frequent ones
-            kept = [w for w in self.known if w in words]
-            self.rows, self.known = self.rows[[self.known[w] for w in kept]], dict(zip(kept, range(len(kept))))
-        new = list(words.difference(self.known))
-        if new:
-            self.rows = np.concatenate([self.rows, np.array([self.of_written(w) for w in new], np.float32)])
-            self.known.update(zip(new, range(len(self.known), len(self.rows))))
-        return [self.decide(self.rows[[self.known[w] for w in words]].sum(0, np.float64)) if words else (UNKNOWN, 0.0) for words in split]
+                return found
+        return []
+
+    def of_written(self, written: list[str]) -> np.ndarray:
+        """For each string between white space the summed scores of its words,
+        where n-grams count with their mean, and its number of words."""
+        counts, owners, parts, weights = [], [], [], []
+        for i, words in enumerate(map(letters, written)):
+            counts.append(len(words))
+            for found in map(self.known_parts, words):
+                owners += [i] * len(found)
+                parts += found
+                weights += [1 / len(found)] * len(found) if found else []
+        scores = self.scores[np.array(parts, np.int64)] * np.array(weights)[:, None]
+        sums = [np.bincount(np.array(owners, np.int64), column, len(written)) for column in scores.T]
+        return np.stack([*sums, counts], axis=1)
+
+    def word_table(self) -> WordTable:
+        return WordTable(self.of_written, len(self.languages) + 1, REMEMBERED)
+
+    def predict(self, texts: list[str | None], table: WordTable | None = None) -> list[tuple[str, float]]:
+        """(language, probability) of each text. ``table`` carries what is known
+        of words from one call to the next."""
+        table = table or self.word_table()
+        found = table.look_up(texts)
+        return [self.decide(table.rows[at].sum(0, np.float64)) for at in found]
 
     def decide(self, total: np.ndarray) -> tuple[str, float]:
         if not total[-1] or not self.languages:
@@ -126,13 +133,17 @@ def predict_languages(docs: DataFrame, model: Model, *, text: str = "text", into
     lang_pred is ``und`` with score 0 for a text without any letter, null and
     empty ones included, and if the model has learned nothing; otherwise the
     likeliest language (of equal ones the first by name) and its probability."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared, name = docs.sparkSession.sparkContext.broadcast(model), uuid.uuid4().hex
+
+    def load() -> tuple[Model, WordTable]:
+        return shared.value, shared.value.word_table()
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        model, table = once_in_worker(name, load)
         for batch in batches:
             texts = batch.tolist()
-            found = [row for a, b in slices(texts, 1 << 22) for row in shared.value.predict(texts[a:b])]
+            found = [row for a, b in slices(texts, 1 << 22) for row in model.predict(texts[a:b], table)]
             yield pd.DataFrame(found, columns=["lang_pred", "score"])
 
     return docs.withColumn(into, predict(F.col(text)))

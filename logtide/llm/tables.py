@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,20 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+_held: dict[str, Any] = {}
+
+
+def once_in_worker(name: str, make: Callable[[], Any]) -> Any:
+    """``make()``, called by a Python worker in the first of its tasks that asks
+    for ``name`` and kept for the next ones, until another name is asked for.
+
+    A worker runs many tasks, and each would otherwise load a model again."""
+    if name not in _held:
+        _held.clear()
+        _held[name] = make()
+    return _held[name]
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the fifth of documents kept for measuring models: those whose
     crc32 of the decimal id is divisible by 5. Null for a null id."""
