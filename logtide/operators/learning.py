@@ -54,14 +54,15 @@ def _assign(df: DataFrame, cols: list[str], centres: list[list[float]]) -> Colum
     return best
 
 
-def kmeans(points: DataFrame, cols: list[str], k: int, checkpoint, max_iter: int = 100) -> DataFrame:
+def kmeans(points: DataFrame, cols: list[str], k: int, checkpoint, still: float = 1e-12) -> DataFrame:
     """Lloyd's k-means on a (checkpointed) table of points; returns the
     points with ``cluster``. Seeding is farthest-first from the point with
     the smallest hash, one aggregation per seed; each round assigns points
     to the nearest centre (narrow) and averages per cluster (k rows). A
     cluster left empty is reseeded with the point farthest from its centre.
-    Stops when the centres no longer move, so every point is nearest to the
-    mean of its own cluster."""
+    Goes on until no centre moves by more than ``still`` (sums in another order
+    differ by less), so every point is nearest to the mean of its own cluster.
+    Each round lowers the total distance, so it ends."""
     pts = checkpoint(points.withColumn("__h", F.xxhash64(*[F.col(c) for c in points.columns])))
     first = pts.orderBy("__h").select(*cols).first()
     centres = [[float(first[c]) for c in cols]]
@@ -71,7 +72,7 @@ def kmeans(points: DataFrame, cols: list[str], k: int, checkpoint, max_iter: int
         if far is None or far["__d"] <= 0:
             break
         centres.append([float(far[c]) for c in cols])
-    for _ in range(max_iter):
+    while True:
         assigned = pts.withColumn("cluster", _assign(pts, cols, centres))
         means = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols]).collect()
         new = [list(c) for c in centres]
@@ -81,9 +82,10 @@ def kmeans(points: DataFrame, cols: list[str], k: int, checkpoint, max_iter: int
             present.add(r["cluster"])
         for i in range(len(centres)):
             if i not in present:
-                far = assigned.select(*cols, _sq_dist(cols, centres[i]).alias("__d"), "__h").orderBy(F.desc("__d"), "__h").first()
+                own = F.least(*[_sq_dist(cols, c) for c in centres + new])
+                far = pts.select(*cols, own.alias("__d"), "__h").orderBy(F.desc("__d"), "__h").first()
                 new[i] = [float(far[c]) for c in cols]
-        if new == centres:
+        if max(abs(a - b) for old, moved in zip(centres, new) for a, b in zip(old, moved)) <= still:
             break
         centres = new
     return pts.withColumn("cluster", _assign(pts, cols, centres)).drop("__h")

@@ -11,7 +11,10 @@ segment, never one row per request.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+from math import ceil, log
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtide.functions.timefmt import MICROS_PER_SECOND, floor_div
@@ -92,54 +95,35 @@ def page_transitions(requests: DataFrame, gap_seconds: int = GAP_SECONDS) -> Dat
     ).agg(count_all().alias("transitions"))
 
 
-def page_rank(
-    transitions: DataFrame,
-    checkpoint: callable,
-    damping: float = 0.85,
-    tol: float = 1e-10,
-    max_iter: int = 300,
-    checkpoint_every: int = 1,
-) -> DataFrame:
-    """Stationary rank of (service, path) nodes of the transition graph.
-
-    rank(v) = (1-d)/N + d * (sum_a rank(a) w(a,v)/out(a) + dangling mass / N),
-    iterated as distributed joins until the L1 change is below ``tol``. Each
-    round is one join and one aggregation; a single small action returns the
-    change and the next dangling mass. The rank table is cached per round
-    and ``checkpoint`` cuts its lineage every few rounds."""
-    edges = transitions.select(
-        F.struct(F.col("from_service").alias("s"), F.col("from_path").alias("p")).alias("src"),
-        F.struct(F.col("to_service").alias("s"), F.col("to_path").alias("p")).alias("dst"),
-        F.col("transitions").cast("double").alias("w"),
-    )
-    out = edges.groupBy("src").agg(F.sum("w").alias("out"))
-    edges = checkpoint(edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("share")))
-    nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-    nodes = checkpoint(nodes.join(out.withColumnRenamed("src", "node"), "node", "left").select(
-        "node", F.col("out").isNull().alias("dangling")
-    ))
-    n = nodes.count()
-    if n == 0:
-        return nodes.select(F.col("node.s").alias("service"), F.col("node.p").alias("path"), F.lit(0.0).alias("rank"))
-    ranks = nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank")).cache()
-    dangling_mass = ranks.filter("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    for i in range(max_iter):
-        flow = edges.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy(
-            F.col("dst").alias("node")
-        ).agg(F.sum(F.col("rank") * F.col("share")).alias("inflow"))
-        base = (1.0 - damping) / n + damping * dangling_mass / n
-        new = ranks.select("node", "dangling", F.col("rank").alias("old")).join(flow, "node", "left").select(
-            "node", "dangling", "old",
-            (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank"),
-        )
-        new = checkpoint(new) if (i + 1) % checkpoint_every == 0 else new.cache()
-        stats = new.agg(
-            F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
-            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("dangling"),
-        ).first()
-        ranks.unpersist()
-        ranks = new.drop("old")
-        dangling_mass = stats["dangling"]
-        if stats["delta"] < tol:
-            break
-    return ranks.select(F.col("node.s").alias("service"), F.col("node.p").alias("path"), "rank")
+def page_rank(transitions: DataFrame, checkpoint: Callable[[DataFrame], DataFrame], damping: float = 0.85, tolerance: float = 1e-10,
+              checkpoint_every: int = 10) -> DataFrame:
+    """Stationary rank of the (service, path) nodes of the transition graph.
+
+    Jumps and the mass of nodes without a way out are both spread evenly over all
+    nodes, so the ranks are, up to a factor, the solution of
+    x(v) = 1/N + damping * (sum over a of x(a) w(a,v)/out(a)). The rest of that
+    series shrinks by ``damping`` in each round, which tells how many rounds
+    bring the total error below ``tolerance``. A round is one join and one
+    aggregation that use the last ranks once, so its plan grows by a constant
+    step until ``checkpoint`` cuts it."""
+    def node(service: str, path: str) -> Column:
+        return F.struct(F.col(service).alias("service"), F.col(path).alias("path"))
+
+    moves = transitions.select(node("from_service", "from_path").alias("node"), node("to_service", "to_path").alias("to"), "transitions")
+    out = moves.groupBy("node").agg(F.sum("transitions").alias("out"))
+    shares = moves.join(out, "node").select("node", "to", (damping * F.col("transitions") / F.col("out")).alias("share"))
+    nodes = checkpoint(moves.select("node").union(moves.select("to")).distinct())
+    count = nodes.count()
+    if not count:
+        return nodes.select("node.service", "node.path", F.lit(0.0).alias("rank"))
+    # An edge of no weight from each node to itself keeps nodes that nothing leads to.
+    edges = checkpoint(shares.unionByName(nodes.select("node", F.col("node").alias("to"), F.lit(0.0).alias("share"))))
+    ranks = nodes.select("node", F.lit(1.0 / count).alias("rank"))
+    for done in range(1, 1 + ceil(log(tolerance * (1 - damping)) / log(damping))):
+        ranks = edges.join(ranks, "node").groupBy(F.col("to").alias("node")) \
+            .agg((F.sum(F.col("rank") * F.col("share")) + 1.0 / count).alias("rank"))
+        if done % checkpoint_every == 0:
+            ranks = checkpoint(ranks)
+    ranks = checkpoint(ranks)
+    total = ranks.agg(F.sum("rank")).first()[0]
+    return ranks.select("node.service", "node.path", (F.col("rank") / total).alias("rank"))

@@ -14,7 +14,7 @@ from logtide.operators.validate import accepted_requests
 from logtide.plans.common import client_labels, raw_messages, route_catalog
 from logtide.session import checkpoint_root, work_folder
 from logtide.sources.topics import append_topic_folder, read_topic_files
-from logtide.streaming.sinks import overwrite_partitions
+from logtide.streaming.sinks import overwrite_partitions, read_table_or_empty
 
 DEFAULT_SEED = 7
 
@@ -125,64 +125,53 @@ def traffic_spike_zscore_job(spark: SparkSession, tables: str) -> DataFrame:
         F.count(F.lit(1)).alias("requests"),
         F.count(F.when(is_server_error(F.col("status")), 1)).alias("server_errors"),
     )
-    spans = counts.groupBy("service").agg(F.min("bucket_start").alias("lo"), F.max("bucket_start").alias("hi"))
-    grid = spans.select("service", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 5 MINUTES"))).alias("bucket_start"))
-    full = grid.join(counts, ["service", "bucket_start"], "left").select(
-        "service", "bucket_start",
-        F.coalesce("requests", F.lit(0)).cast("bigint").alias("requests"),
-        F.coalesce("server_errors", F.lit(0)).cast("bigint").alias("server_errors"),
-    )
-    prev = Window.partitionBy("service").orderBy("bucket_start").rowsBetween(-12, -1)
+    return error_spikes(counts)
+
+
+def error_spikes(counts: DataFrame) -> DataFrame:
+    """Five-minute buckets (service, bucket_start, requests, server_errors) with
+    at least five server errors, more than three standard deviations above the
+    twelve buckets before.
+
+    A bucket without requests has no row and counts as zero errors: it adds
+    nothing to the sums that mean and deviation are computed from. The first
+    hour of a service has no baseline."""
+    service = Window.partitionBy("service")
+    before = service.orderBy(F.unix_seconds("bucket_start")).rangeBetween(-3600, -300)
     x = F.col("server_errors")
-    stats = full.withColumn("__n", F.count(F.lit(1)).over(prev)).withColumn(
-        "baseline_mean", F.avg(x.cast("double")).over(prev)
-    ).withColumn("baseline_sd", F.stddev_pop(x.cast("double")).over(prev))
-    z = (x - F.col("baseline_mean")) / F.col("baseline_sd")
-    return stats.filter((F.col("__n") == 12) & (F.col("baseline_sd") > 0)).withColumn("z", z).filter(
-        (F.col("z") > 3) & (x >= 5)
-    ).select("service", "bucket_start", "requests", "server_errors", "baseline_mean", "baseline_sd", "z")
-
-
-def rollup_partials(requests: DataFrame) -> DataFrame:
-    """Per arrival batch (broker hour), service and event hour: the batch's
-    contribution to the hourly rollup."""
-    return requests.groupBy(
-        floor_timestamp(F.col("broker_time"), 3600).alias("batch"), "service",
-        floor_timestamp(F.col("event_time"), 3600).alias("hour"),
+    sums = counts.withColumn("first", F.min("bucket_start").over(service)) \
+        .withColumn("total", F.coalesce(F.sum(x).over(before), F.lit(0))) \
+        .withColumn("squares", F.coalesce(F.sum(x * x).over(before), F.lit(0)))
+    return sums.where(F.unix_seconds("bucket_start") - F.unix_seconds("first") >= 3600) \
+        .withColumn("baseline_mean", F.col("total") / 12) \
+        .withColumn("baseline_sd", F.sqrt(12 * F.col("squares") - F.col("total") * F.col("total")) / 12) \
+        .where((F.col("baseline_sd") > 0) & (x >= 5)) \
+        .withColumn("z", (x - F.col("baseline_mean")) / F.col("baseline_sd")).where("z > 3") \
+        .select("service", "bucket_start", "requests", "server_errors", "baseline_mean", "baseline_sd", "z")
+
+
+def merge_into_rollup(requests: DataFrame, folder: str) -> DataFrame:
+    """Merge requests into the hourly rollup kept in ``folder`` and return it.
+
+    A batch is all that arrived in one hour of broker time. What it adds to each
+    (service, hour) is kept in a partition of its own, so merging a batch again
+    replaces its part instead of counting it twice, and late requests add to the
+    hours they belong to. The rollup is the sum of all parts."""
+    parts, table = os.path.join(folder, "parts"), os.path.join(folder, "table")
+    added = requests.groupBy(
+        F.floor(F.unix_seconds("broker_time") / 3600).alias("batch"), "service", floor_timestamp(F.col("event_time"), 3600).alias("hour"),
     ).agg(
         F.count(F.lit(1)).alias("requests"), F.sum("byte").alias("bytes"),
         F.count(F.when(is_error(F.col("status")), 1)).alias("errors"), F.max("broker_time").alias("last_arrival"),
     )
-
-
-def merge_rollup(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge one batch's rollup rows into the rollup by (service, hour):
-    counts add up, last_arrival keeps the later instant."""
-    cols = ["service", "hour", "requests", "bytes", "errors", "last_arrival"]
-    both = current.select(*cols).unionByName(batch.select(*cols))
-    return both.groupBy("service", "hour").agg(
-        F.sum("requests").cast("bigint").alias("requests"), F.sum("bytes").cast("bigint").alias("bytes"),
-        F.sum("errors").cast("bigint").alias("errors"), F.max("last_arrival").alias("last_arrival"),
-    )
+    overwrite_partitions(added, parts, ["batch"])
+    rollup = read_table_or_empty(requests.sparkSession, parts, added.schema).groupBy("service", "hour").agg(
+        *[F.sum(c).alias(c) for c in ("requests", "bytes", "errors")], F.max("last_arrival").alias("last_arrival"))
+    rollup.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(table)
+    return requests.sparkSession.read.schema(rollup.schema).parquet(table)
 
 
 def hourly_rollup_upsert_job(spark: SparkSession, tables: str) -> DataFrame:
-    """The hourly rollup after merging every broker-hour batch in order.
-
-    Merging is associative (sums and a max), so all batches fold in one
-    distributed aggregation of their partials. The table records which
-    batches it holds, and a batch already recorded is not merged again, so
-    a replayed batch does not double-count."""
-    partials = rollup_partials(_accepted(spark, tables, ["broker_time"], columns=["service", "event_time", "byte", "status"]))
-    out = work_folder(spark, "rollup")
-    ledger = os.path.join(out, "_batches")
-    partials.select("batch").distinct().write.mode("append").parquet(ledger)
-    applied = spark.read.parquet(ledger).distinct()
-    rollup = merge_rollup(
-        spark.createDataFrame([], "service string, hour timestamp, requests bigint, bytes bigint, errors bigint, last_arrival timestamp"),
-        partials.join(applied, "batch", "left_semi"),
-    )
-    overwrite_partitions(rollup, os.path.join(out, "table"), ["service"])
-    return spark.read.parquet(os.path.join(out, "table")).select(
-        "service", "hour", "requests", "bytes", "errors", "last_arrival"
-    )
+    """The hourly rollup after merging every broker-hour batch."""
+    requests = _accepted(spark, tables, ["broker_time"], columns=["service", "event_time", "byte", "status"])
+    return merge_into_rollup(requests, work_folder(spark, "rollup"))

@@ -155,7 +155,7 @@ def _run_windows(spark: SparkSession, tables: str, name: str, build, key_names,
         .option("path", out).option("checkpointLocation", ck).trigger(availableNow=True).start()
     )
     q.awaitTermination()
-    closed = spark.read.parquet(out)
+    closed = read_table_or_empty(spark, out, agg.schema)
     still_open = live.open_windows(spark, ck, key_names, value_names)
     return closed, still_open
 
@@ -181,9 +181,9 @@ def sliding_rates_stream_job(spark: SparkSession, tables: str) -> DataFrame:
 def error_alerts_stream_job(spark: SparkSession, tables: str) -> DataFrame:
     """Append-only alerts for minutes with many, and mostly, server errors."""
     closed, still_open = _run_windows(
-        spark, tables, "error-alerts", live.error_windows, ["service", "window"], ["requests", "server_errors"]
+        spark, tables, "error-alerts", lambda requests: live.alerts(live.error_windows(requests)), ["service", "window"], ["requests", "server_errors"]
     )
-    return live.alerts(closed).unionByName(live.alerts(still_open))
+    return closed.unionByName(live.alerts(still_open))
 
 
 def sessions_stream_job(spark: SparkSession, tables: str) -> DataFrame:

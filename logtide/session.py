@@ -22,6 +22,8 @@ DEFAULTS = {
     # off the JVM heap, so a day of keys does not pressure executors.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # A busy client's requests are joined to sessions before the shuffle.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
