@@ -33,14 +33,14 @@ BLOCK = 1 << 21
 LOOKED_UP, SORTED = 1 << 24, 1 << 22
 #: Documents with one anchor from which its windows are dealt over several buckets.
 HOT = 1 << 14
-#: Windows that can share an anchor: as many as a mask has bits.
+#: Windows that can share an anchor: no more than a mask has bits.
 REACH = 31
 #: Bytes to which suffixes are sorted before blind tries take over.
 SHALLOW = 16
 #: Multiplier of the rolling hash, and one that spreads its bits.
 BASE, SPREAD = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
 #: Bytes of a text that are hashed at once.
-SLICE = 1 << 20
+SLICE = 1 << 16
 LAST = np.iinfo(np.int64).max
 
 BLOCKS = "block long, ids binary, sizes binary, text binary"
@@ -53,22 +53,24 @@ def spread(hashes: np.ndarray) -> np.ndarray:
 
 
 def rolling(data: np.ndarray, size: int) -> np.ndarray:
-    """Hash of every run of ``size`` bytes, put together from runs of 1, 2, 4 ... bytes."""
-    part, width, total, done = data.astype(np.uint64) + np.uint64(1), 1, None, 0
+    """A 32-bit hash of every run of ``size`` bytes, put together from runs of
+    1, 2, 4 ... bytes."""
+    part, width, total, done = data.astype(np.uint32) + np.uint32(1), 1, None, 0
     while True:
         if size & width:
             ahead = part[done:]
-            total = ahead if total is None else total[: len(ahead)] * np.uint64(pow(BASE, width, 1 << 64)) + ahead[: len(total)]
+            total = ahead if total is None else total[: len(ahead)] * np.uint32(pow(BASE, width, 1 << 32)) + ahead[: len(total)]
             done += width
         if done == size:
-            return spread(total[: max(0, len(data) - size + 1)])
-        part = part[:-width] * np.uint64(pow(BASE, width, 1 << 64)) + part[width:]
+            total = total[: max(0, len(data) - size + 1)] * np.uint32(0x85EBCA6B)
+            return total ^ (total >> np.uint32(15))
+        part = part[:-width] * np.uint32(pow(BASE, width, 1 << 32)) + part[width:]
         width *= 2
 
 
 def smallest(values: np.ndarray, width: int) -> np.ndarray:
     """Place of the smallest of every ``width`` values, of equal ones the first."""
-    at, size = np.arange(len(values), dtype=np.int64), 1
+    at, size = np.arange(len(values), dtype=np.int32), 1
     while size < width:
         step = min(size, width - size)
         at = np.where(values[step:] < values[:-step], at[step:], at[:-step])
@@ -77,27 +79,37 @@ def smallest(values: np.ndarray, width: int) -> np.ndarray:
     return at
 
 
+class Words:
+    """The eight bytes from any place of a text on, as numbers that sort like them."""
+
+    def __init__(self, data: np.ndarray):
+        self.data = np.append(data, np.zeros(8, np.uint8))
+        self.eight = np.ndarray(len(data) + 1, "<u8", self.data, strides=(1,))
+
+    def __getitem__(self, at: np.ndarray) -> np.ndarray:
+        return self.eight[at].byteswap()
+
+
+def steps(length: int) -> list[int]:
+    """Where the eight-byte characters of a string begin. The last one overlaps
+    the one before if the length isn't a multiple of eight."""
+    return list(range(0, length - 7, 8)) + [length - 8] * (length % 8 > 0)
+
+
 def runs(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(first window, number of windows, anchor's hash) for each run of windows
     of ``length`` bytes that have one anchor."""
-    gram = max(length - REACH + 1, length // 2)
-    found = []
-    for start in range(0, max(0, len(text) - length + 1), SLICE):
-        hashes = rolling(text[start : start + SLICE + length - 1], gram)
-        at = smallest(hashes, length - gram + 1)
-        first = np.flatnonzero(np.append(True, np.diff(at) != 0))
-        found.append((first + start, np.diff(np.append(first, len(at))), hashes[at[first]]))
-    if not found:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    return tuple(map(np.concatenate, zip(*found)))
-
-
-def words(data: np.ndarray) -> np.ndarray:
-    """The eight bytes from every place on as a number that sorts like them."""
-    part = np.append(data, np.zeros(8, np.uint8)).astype(np.uint64)
-    for width in (1, 2, 4):
-        part = (part[:-width] << np.uint64(8 * width)) | part[width:]
-    return part
+    gram = max(length - REACH + 1, 8)
+    found = [(np.zeros(0, np.int64),) * 3]
+    for start in range(0, len(text) - length + 1, SLICE):
+        at = smallest(rolling(text[start : start + SLICE + length - 1], gram), length - gram + 1)
+        first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
+        found.append((first + start, np.diff(np.append(first, len(at))), at[first] + start))
+    first, count, anchor = map(np.concatenate, zip(*found))
+    eight, total = Words(text), np.zeros(len(anchor), np.uint64)
+    for step in steps(gram):
+        total = spread(total + eight[anchor + step])
+    return first, count, total
 
 
 def deep_shallow(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -105,11 +117,9 @@ def deep_shallow(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndar
     Returns their order, and for each place in it whether the string there
     differs from the one before.
 
-    Characters are eight bytes wide, so the strings have few of them; the last
-    one overlaps the one before if the length isn't a multiple of eight."""
-    eight = words(data)
-    steps = list(range(0, length - 7, 8)) + [length - 8] * (length % 8 > 0)
-    shallow = max(1, min(len(steps), SHALLOW // 8))
+    Characters are eight bytes wide, so the strings have few of them."""
+    eight, places = Words(data), steps(length)
+    shallow = min(len(places), SHALLOW // 8)
     order, fresh = np.arange(len(at)), np.zeros(len(at), bool)
     fresh[:1] = True
 
@@ -119,22 +129,22 @@ def deep_shallow(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndar
         held = np.flatnonzero(np.bincount(group)[group] > 1) if len(group) else group
         return held, group[held]
 
-    for step in steps[:shallow]:  # multikey quicksort: equal ones go on to the next character
+    for step in places[:shallow]:  # multikey quicksort: equal ones go on to the next character
         held, group = groups()
         character = eight[at[order[held]] + step]
         sort = np.lexsort((character, group)) if step else np.argsort(character)
         order[held] = order[held][sort]
         fresh[held[1:]] |= (np.diff(group) != 0) | (np.diff(character[sort].view(np.int64)) != 0)
     held, group = groups()
-    while len(steps) > shallow and len(held):
+    while len(places) > shallow and len(held):
         # Each group's first string is a leaf of its blind trie. One comparison
         # tells where another string leaves the path to it, and on which side.
         start = np.flatnonzero(np.append(True, np.diff(group) != 0))
         leaf = at[order[held]][start].repeat(np.diff(np.append(start, len(held))))
         own = at[order[held]]
         left, character, side = np.zeros(len(held), np.int64), np.zeros(len(held), np.uint64), np.zeros(len(held), np.int8)
-        for depth in range(len(steps) - 1, shallow - 1, -1):
-            here, there = eight[own + steps[depth]], eight[leaf + steps[depth]]
+        for depth in range(len(places) - 1, shallow - 1, -1):
+            here, there = eight[own + places[depth]], eight[leaf + places[depth]]
             differ = here != there
             left[differ], character[differ] = depth, here[differ]
             side[differ] = np.where(here[differ] > there[differ], 1, -1)
@@ -251,36 +261,20 @@ class Block:
             self.anchor[single] = spread(self.anchor[single] + spread(total) % (np.uint64(1) << part[single].astype(np.uint64)))
         self.document = np.searchsorted(self.ends, self.first, "right")
 
-    def contexts(self, buckets: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """(bucket, distinct contexts, smallest id of each, which of them each
-        run has, with the run's number). A context is the text that a run of
-        windows covers, filled up with zeros, and the number of windows."""
+    def contexts(self, buckets: int) -> Iterator[tuple[int, bytes]]:
+        """For each bucket its distinct contexts, and for each run its context,
+        its document's id and where it begins. A context is the text that a run
+        of windows covers, filled up with zeros, and the number of windows."""
         width = self.length + REACH - 1
         text, reach = np.append(self.text, np.zeros(width, np.uint8)), np.arange(width)
-        bucket = (self.anchor >> np.uint64(7)).astype(np.int64) % buckets
-        for number, runs_ in split_by(bucket):
-            rows = np.empty((len(runs_), width + 1), np.uint8)
-            rows[:, :width] = text[self.first[runs_, None] + reach]
-            rows[:, :width][reach >= (self.count[runs_] + self.length - 1)[:, None]] = 0
-            rows[:, width] = self.count[runs_]
-            found, first, which = np.unique(rows.view(f"S{width + 1}").ravel(), return_index=True, return_inverse=True)
-            # Runs are not in order of documents after a run was cut in two.
-            owner = np.full(len(found), LAST)
-            np.minimum.at(owner, which, self.ids[self.document[runs_]])
-            yield number, found, owner, np.stack([which, runs_])
-
-    def removed(self, replies: dict[int, bytes], buckets: int) -> np.ndarray:
-        """For each byte whether a repeated window covers it."""
-        change = np.zeros(len(self.text) + 1, np.int64)
-        for number, _, owner, (which, runs_) in self.contexts(buckets):
-            mask = np.frombuffer(replies[number], np.uint32)[which]
-            count = self.count[runs_]
-            mask = np.where(self.ids[self.document[runs_]] > owner[which], (np.uint32(1) << count.astype(np.uint32)) - np.uint32(1), mask)
-            for i in range(REACH):
-                begin = self.first[runs_[(mask >> np.uint32(i)) & np.uint32(1) > 0]] + i
-                np.add.at(change, begin, 1)
-                np.add.at(change, begin + self.length, -1)
-        return np.cumsum(change)[:-1] > 0
+        for number, own in split_by((self.anchor >> np.uint64(7)).astype(np.int64) % buckets):
+            rows = np.empty((len(own), width + 1), np.uint8)
+            rows[:, :width] = text[self.first[own, None] + reach]
+            rows[:, :width][reach >= (self.count[own] + self.length - 1)[:, None]] = 0
+            rows[:, width] = self.count[own]
+            found, which = np.unique(rows.view(f"S{width + 1}").ravel(), return_inverse=True)
+            yield number, b"".join([np.int64(len(own)).tobytes(), self.ids[self.document[own]].tobytes(), which.astype(np.uint32).tobytes(),
+                                    self.first[own].astype(np.uint32).tobytes(), found.tobytes()])
 
 
 def split_by(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -307,27 +301,44 @@ def shared_anchors(rows: list[dict], hot: int) -> Iterator[bytes]:
 
 
 def repeated_windows(rows: list[dict], length: int) -> Iterator[bytes]:
-    """Answers to ``Block.contexts``: for each context a mask of the windows that
-    a document with a smaller id than the context's owner has too."""
-    width = length + REACH
-    sizes = [len(row["payload"]) // (width + 8) for row in rows]
-    contexts = np.concatenate([np.frombuffer(row["payload"], f"S{width}", n) for row, n in zip(rows, sizes)])
-    owners = np.concatenate([np.frombuffer(row["payload"], np.int64, n, width * n) for row, n in zip(rows, sizes)])
-    found, which = np.unique(contexts, return_inverse=True)
+    """Answers to ``Block.contexts``: where runs begin that have windows which a
+    document with a smaller id has too, and a mask of these windows."""
+    width, asked, contexts, before = length + REACH, [], [], 0
+    for payload in (row["payload"] for row in rows):
+        size = int(np.frombuffer(payload, np.int64, 1)[0])
+        owner, which, first = (np.frombuffer(payload, kind, size, 8 + at * size) for kind, at in ((np.int64, 0), (np.uint32, 8), (np.uint32, 12)))
+        contexts.append(np.frombuffer(payload, f"S{width}", offset=8 + 16 * size))
+        asked.append((owner, which + before, first))
+        before += len(contexts[-1])
+    found, same = np.unique(np.concatenate(contexts), return_inverse=True)
+    asked = [(owner, same[which], first) for owner, which, first in asked]
     lowest = np.full(len(found), LAST)
-    np.minimum.at(lowest, which, owners)
+    for owner, which, _ in asked:
+        np.minimum.at(lowest, which, owner)
     data = np.frombuffer(found.tobytes(), np.uint8)
     count = data[width - 1 :: width].astype(np.int64)
     window = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
     context = np.repeat(np.arange(len(found)), count)
     order, fresh = deep_shallow(data, context * width + window, length)
-    first = np.minimum.reduceat(lowest[context[order]], np.flatnonzero(fresh))[np.cumsum(fresh) - 1]
-    earlier = order[first < lowest[context[order]]]
-    masks = np.bincount(context[earlier], 2.0 ** window[earlier], len(found)).astype(np.uint32)
-    whole = ((1 << count) - 1).astype(np.uint32)
-    answer = np.where(owners > lowest[which], whole[which], masks[which])
-    for part in np.split(answer, np.cumsum(sizes)[:-1]):
-        yield part.tobytes()
+    first_owner = np.minimum.reduceat(lowest[context[order]], np.flatnonzero(fresh))[np.cumsum(fresh) - 1]
+    earlier = order[first_owner < lowest[context[order]]]
+    # A context's first document is compared window by window; later ones have nothing new.
+    masks, whole = np.bincount(context[earlier], 2.0 ** window[earlier], len(found)).astype(np.uint32), ((1 << count) - 1).astype(np.uint32)
+    for owner, which, first in asked:
+        mask = np.where(owner > lowest[which], whole[which], masks[which])
+        yield first[mask > 0].tobytes() + mask[mask > 0].tobytes()
+
+
+def covered(size: int, replies: list[dict], length: int) -> np.ndarray:
+    """For each byte of a block whether a repeated window covers it."""
+    change = np.zeros(size + 1, np.int32)
+    for payload in (reply["payload"] for reply in replies):
+        first, mask = np.frombuffer(payload, np.uint32).reshape(2, -1)
+        for i in range(REACH):
+            begin = first[(mask >> np.uint32(i)) & np.uint32(1) > 0].astype(np.int64) + i
+            np.add.at(change, begin, 1)
+            np.add.at(change, begin + length, -1)
+    return np.cumsum(change)[:-1] > 0
 
 
 def exchange(blocks: DataFrame, ask: Callable[[dict], Iterator[tuple[int, int, bytes]]], answer: Callable[[list[dict]], Iterator[bytes]], name: str) -> DataFrame:
@@ -373,8 +384,8 @@ def without_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     def ask_windows(row: dict) -> Iterator[tuple[int, int, bytes]]:
         own = Block(row, length)
         own.narrow(row["shared"] or [], looked_up)
-        for bucket, found, owner, _ in own.contexts(sorted_in):
-            yield row["block"], bucket, found.tobytes() + owner.tobytes()
+        for bucket, payload in own.contexts(sorted_in):
+            yield row["block"], bucket, payload
 
     repeated = exchange(blocks.join(shared, "block"), ask_windows, lambda rows: repeated_windows(rows, length), "repeated")
 
@@ -382,19 +393,17 @@ def without_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
         for batch in batches:
             for at in range(len(batch)):
                 row = batch.slice(at, 1).to_pylist()[0]
-                own = Block(row, length)
-                own.narrow(row["shared"] or [], looked_up)
-                gone = own.removed({r["bucket"]: r["payload"] for r in row["repeated"] or []}, sorted_in)
-                rows = []
-                for key_, start, end in zip(own.ids.tolist(), own.starts, own.ends):
+                body, gone = np.frombuffer(row["text"], np.uint8), covered(len(row["text"]), row["repeated"] or [], length)
+                ends, rows = np.cumsum(np.frombuffer(row["sizes"], np.int64)), []
+                for id_, start, end in zip(np.frombuffer(row["ids"], np.int64).tolist(), np.append(0, ends), ends):
                     edges = np.flatnonzero(np.diff(np.concatenate([[False], gone[start:end], [False]])))
-                    rows.append((None if key_ == LAST else key_, int(end - start), [{"start": a, "end": b} for a, b in edges.reshape(-1, 2).tolist()],
-                                 own.text[start:end][~gone[start:end]].tobytes()))
+                    rows.append((None if id_ == LAST else id_, int(end - start), [{"start": a, "end": b} for a, b in edges.reshape(-1, 2).tolist()],
+                                 body[start:end][~gone[start:end]].tobytes()))
                 span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), span, pa.binary()))],
                                                  names=["id", "n_bytes", "spans", "kept"])
 
-    found = blocks.join(shared, "block", "left").join(repeated, "block", "left") \
+    found = blocks.join(repeated, "block", "left") \
         .mapInArrow(cut, "id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
     return found.withColumnRenamed("id", key)
 
