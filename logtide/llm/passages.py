@@ -30,7 +30,7 @@ from logtide.sources.tables import read_table
 BLOCK = 1 << 21
 #: Bytes of text whose anchors are looked up in one bucket, and whose suffixes
 #: are sorted in one.
-LOOKED_UP, SORTED = 1 << 24, 1 << 22
+LOOKED_UP, SORTED = 1 << 24, 1 << 21
 #: Documents with one anchor from which its windows are dealt over several buckets.
 HOT = 1 << 14
 #: Windows that can share an anchor: no more than a mask has bits.
@@ -159,16 +159,25 @@ def deep_shallow(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndar
     return order, fresh
 
 
+def packed(data: bytes) -> bytes:
+    """Compressed, after its length. What crosses the network is mostly text."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def unpacked(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+
+
 def cut_blocks(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Rows (id, text) to blocks of about ``size`` bytes."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, rows, held = TaskContext.get().partitionId() << 32, [], 0
 
-        def packed() -> pa.RecordBatch:
+        def whole() -> pa.RecordBatch:
             rows.sort(key=lambda row: row[0])
             ids, texts = zip(*rows)
-            columns = [[block], [np.array(ids, np.int64).tobytes()], [np.array([len(t) for t in texts], np.int64).tobytes()], [b"".join(texts)]]
+            columns = [[block], [np.array(ids, np.int64).tobytes()], [np.array([len(t) for t in texts], np.int64).tobytes()], [packed(b"".join(texts))]]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), *[pa.binary()] * 3))], names=["block", "ids", "sizes", "text"])
 
         for batch in batches:
@@ -176,10 +185,10 @@ def cut_blocks(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                 rows.append((LAST if key.as_py() is None else key.as_py(), text.as_py() or b""))
                 held += len(rows[-1][1]) + 64
                 if held >= size:
-                    yield packed()
+                    yield whole()
                     block, rows, held = block + 1, [], 0
         if rows:
-            yield packed()
+            yield whole()
 
     return cut
 
@@ -188,9 +197,9 @@ class Block:
     """The documents of a block, by id, and the runs of windows in them."""
 
     def __init__(self, row: dict, length: int):
-        self.length, self.number = length, row["block"]
+        self.length = length
         self.ids, sizes = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["sizes"], np.int64)
-        self.text = np.frombuffer(row["text"], np.uint8)
+        self.text = np.frombuffer(unpacked(row["text"]), np.uint8)
         self.ends = np.cumsum(sizes)
         self.starts = self.ends - sizes
         first, count, self.anchor = runs(self.text, length)
@@ -273,8 +282,8 @@ class Block:
             rows[:, :width][reach >= (self.count[own] + self.length - 1)[:, None]] = 0
             rows[:, width] = self.count[own]
             found, which = np.unique(rows.view(f"S{width + 1}").ravel(), return_inverse=True)
-            yield number, b"".join([np.int64(len(own)).tobytes(), self.ids[self.document[own]].tobytes(), which.astype(np.uint32).tobytes(),
-                                    self.first[own].astype(np.uint32).tobytes(), found.tobytes()])
+            yield number, packed(b"".join([np.int64(len(own)).tobytes(), self.ids[self.document[own]].tobytes(), which.astype(np.uint32).tobytes(),
+                                           self.first[own].astype(np.uint32).tobytes(), found.tobytes()]))
 
 
 def split_by(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -304,7 +313,7 @@ def repeated_windows(rows: list[dict], length: int) -> Iterator[bytes]:
     """Answers to ``Block.contexts``: where runs begin that have windows which a
     document with a smaller id has too, and a mask of these windows."""
     width, asked, contexts, before = length + REACH, [], [], 0
-    for payload in (row["payload"] for row in rows):
+    for payload in (unpacked(row["payload"]) for row in rows):
         size = int(np.frombuffer(payload, np.int64, 1)[0])
         owner, which, first = (np.frombuffer(payload, kind, size, 8 + at * size) for kind, at in ((np.int64, 0), (np.uint32, 8), (np.uint32, 12)))
         contexts.append(np.frombuffer(payload, f"S{width}", offset=8 + 16 * size))
@@ -372,7 +381,7 @@ def without_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     repeats of each other. Other columns are not looked at."""
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
     blocks = keep(texts.mapInArrow(cut_blocks(block), BLOCKS), "passages-blocks")
-    total = blocks.agg(F.sum(F.length("text"))).first()[0] or 0
+    total = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     looked_up, sorted_in = 1 + total // LOOKED_UP, 1 + total // SORTED
 
     def ask_owners(row: dict) -> Iterator[tuple[int, int, bytes]]:
@@ -393,7 +402,8 @@ def without_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
         for batch in batches:
             for at in range(len(batch)):
                 row = batch.slice(at, 1).to_pylist()[0]
-                body, gone = np.frombuffer(row["text"], np.uint8), covered(len(row["text"]), row["repeated"] or [], length)
+                body = np.frombuffer(unpacked(row["text"]), np.uint8)
+                gone = covered(len(body), row["repeated"] or [], length)
                 ends, rows = np.cumsum(np.frombuffer(row["sizes"], np.int64)), []
                 for id_, start, end in zip(np.frombuffer(row["ids"], np.int64).tolist(), np.append(0, ends), ends):
                     edges = np.flatnonzero(np.diff(np.concatenate([[False], gone[start:end], [False]])))
