@@ -7,25 +7,24 @@ any is known."""
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.llm.tables import held_out, keep, once_in_worker
-from logtide.llm.words import WordTable, slices
+from logtide.llm.words import WordTable, parts
 from logtide.sources.tables import read_table
 
 UNKNOWN = "und"
 LONGEST = 5
-#: About so many labelled documents of each language are learned from.
-TRAINING_DOCUMENTS = 3000
-#: The most frequent words and n-grams that the model holds, over all languages.
-WORDS, GRAMS = 200_000, 200_000
+#: About so many labelled documents of each language are learned from. This bounds
+#: the model: 1,500 texts of some 400 words have at most 600,000 different words
+#: in a language, and usually a tenth of that.
+TRAINING_DOCUMENTS = 1500
 #: Added to every count.
 SMOOTHING = 0.5
 #: Written words whose scores a worker remembers between batches.
@@ -92,12 +91,12 @@ class Model:
 
 
 def train(labelled: DataFrame, *, text: str = "text", language: str = "lang", key: str = "doc_id",
-          documents: int = TRAINING_DOCUMENTS, words: int = WORDS, grams: int = GRAMS) -> Model:
+          documents: int = TRAINING_DOCUMENTS) -> Model:
     """Learn from a sample of about ``documents`` rows of each language, chosen
     by a hash of their keys. Rows without text or language teach nothing.
 
-    The model holds at most ``words`` words and ``grams`` n-grams, so its size
-    doesn't depend on the table."""
+    The model holds every word and n-gram of the sample, whose size doesn't
+    depend on the table."""
     rows = labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull()) \
         .select(F.col(text).alias("text"), F.col(language).alias("language"), F.pmod(F.xxhash64(key), F.lit(1 << 20)).alias("draw"))
     sizes = dict(rows.groupBy("language").count().collect())
@@ -118,17 +117,18 @@ def train(labelled: DataFrame, *, text: str = "text", language: str = "lang", ke
     gram_counts = marked.select("language", "count", F.explode(pieces).alias("token")).groupBy("language", "token").agg(F.sum("count").alias("count"))
 
     tables, scores = [], []
-    for found, most in ((counts, words), (gram_counts, grams)):
+    for found in (counts, gram_counts):
         by_language = [F.sum(F.when(F.col("language") == lang, F.col("count")).otherwise(0)).alias(f"n{i}") for i, lang in enumerate(languages)]
-        top = found.groupBy("token").agg(F.sum("count").alias("total"), *by_language).orderBy(F.desc("total"), "token").limit(most).toPandas()
-        table = top[[f"n{i}" for i in range(len(languages))]].to_numpy(np.float64) + SMOOTHING
-        tables.append({t: i + len(tables and tables[0]) for i, t in enumerate(top["token"])})
+        known = found.groupBy("token").agg(*by_language).toPandas()
+        table = known[[f"n{i}" for i in range(len(languages))]].to_numpy(np.float64) + SMOOTHING
+        tables.append({t: i + len(tables and tables[0]) for i, t in enumerate(known["token"])})
         scores.append(np.log(table / table.sum(0)))
     return Model(languages, *tables, np.concatenate(scores).astype(np.float32))
 
 
 def predict_languages(docs: DataFrame, model: Model, *, text: str = "text", into: str = "language") -> DataFrame:
-    """``docs`` with one more column ``into``: a struct of lang_pred and score.
+    """``docs`` with one more column ``into``, in place of any column of that
+    name: a struct of lang_pred and score.
 
     lang_pred is ``und`` with score 0 for a text without any letter, null and
     empty ones included, and if the model has learned nothing; otherwise the
@@ -138,13 +138,12 @@ def predict_languages(docs: DataFrame, model: Model, *, text: str = "text", into
     def load() -> tuple[Model, WordTable]:
         return shared.value, shared.value.word_table()
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
         model, table = once_in_worker(name, load)
-        for batch in batches:
-            texts = batch.tolist()
-            found = [row for a, b in slices(texts, 1 << 22) for row in model.predict(texts[a:b], table)]
-            yield pd.DataFrame(found, columns=["lang_pred", "score"])
+        found = [row for _, part in parts(texts) for row in model.predict(part, table)]
+        languages, scores = zip(*found) if found else ((), ())
+        return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())], names=["lang_pred", "score"])
 
     return docs.withColumn(into, predict(F.col(text)))
 

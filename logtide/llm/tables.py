@@ -39,6 +39,19 @@ def once_in_worker(name: str, make: Callable[[], Any]) -> Any:
     return _held[name]
 
 
+def forget() -> None:
+    """Let go of what ``once_in_worker`` keeps. Tasks that need memory for other
+    work call this, as workers outlive the job that filled them."""
+    _held.clear()
+
+
+def free_name(name: str, taken: list[str]) -> str:
+    """``name``, made longer until no column in ``taken`` has it."""
+    while name.lower() in {c.lower() for c in taken}:
+        name += "_"
+    return name
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the fifth of documents kept for measuring models: those whose
     crc32 of the decimal id is divisible by 5. Null for a null id."""

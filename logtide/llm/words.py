@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Unicode's White_Space characters.
 SPACES = "".join(map(chr, (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
@@ -36,6 +38,18 @@ def slices(values: list, size: int = 1 << 23):
         yield start, len(values)
 
 
+def parts(column: pa.Array, size: int = 1 << 21) -> Iterator[tuple[int, list]]:
+    """Place of the first value, and values, of runs of about ``size`` bytes in a
+    column of texts. Only one run at a time exists as Python strings."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < len(column):
+        end = int(np.searchsorted(ends, (ends[start - 1] if start else 0) + size, "right"))
+        end = max(end, start + 1)
+        yield start, column.slice(start, end - start).to_pylist()
+        start = end
+
+
 class WordTable:
     """A row of numbers for each written word (what stands between white space),
     worked out once and remembered between batches.
