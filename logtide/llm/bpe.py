@@ -13,17 +13,20 @@ import json
 import os
 import unicodedata
 import uuid
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from math import inf
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.llm.tables import once_in_worker
-from logtide.llm.words import slices, split_words
+from logtide.llm.words import parts, slices, split_words
 from logtide.sources.tables import read_table
 
 #: Marks the last symbol of a word; words are held as one character for each byte.
@@ -44,7 +47,7 @@ class TrieEncoder:
     """Encodes as a ``tokenizers`` BPE file says that splits at white space,
     lower-cases, works on bytes and marks the ends of words."""
 
-    def __init__(self, spec: str):
+    def __init__(self, spec: str, as_text: bool = True):
         spec = json.loads(spec)
         model, suffix = spec["model"], spec["model"]["end_of_word_suffix"]
         normal = [n["type"] for n in (spec["normalizer"] or {}).get("normalizers", [])]
@@ -60,8 +63,8 @@ class TrieEncoder:
             word = token.removesuffix(suffix)
             return "".join(signs[c] for c in word) + (END if word != token else "")
 
-        self.names = {i: t for t, i in model["vocab"].items()}
-        self.numbers = {i: str(i) for i in self.names}
+        self.as_text = as_text
+        self.names = {i: t for t, i in model["vocab"].items()} if as_text else {}
         ids = model["vocab"]
         self.rank, self.halves, self.made = {}, {}, dict.fromkeys(ids.values(), -1)
         for order, (a, b) in enumerate(model["merges"]):
@@ -80,7 +83,8 @@ class TrieEncoder:
                 if size not in sizes:
                     sizes.append(size)
         self.fits = lru_cache(maxsize=1 << 18)(self.apart)
-        self.known = self.specials = {(t["content"],): (str(t["id"]), t["content"]) for t in spec["added_tokens"]}
+        self.names |= {t["id"]: t["content"] for t in spec["added_tokens"]}
+        self.known = self.specials = {(t["content"],): self.written([t["id"]]) for t in spec["added_tokens"]}
 
     def apart(self, left: int, right: int, before: float = inf) -> bool:
         """Whether no merge joins the two tokens across their seam earlier than
@@ -139,16 +143,19 @@ class TrieEncoder:
                 return "".join(map(str.lower, text))
         return text.lower()
 
+    def written(self, tokens: list[int]):
+        """What is remembered of a word: ids and tokens as text, or ids as 32-bit numbers."""
+        return (" ".join(map(str, tokens)), " ".join([self.names[t] for t in tokens])) if self.as_text else array("i", tokens).tobytes()
+
     def learn(self, words: set[str]) -> None:
-        """Encode words and remember their ids and tokens as text."""
+        """Encode words and remember them."""
         cut = {w: [p.encode().decode("latin-1") for p in self.pieces.findall(w)] for w in words}
         ids = dict(self.encode_words({p for pieces in cut.values() for p in pieces}))
         for word, pieces in cut.items():
-            tokens = [t for p in pieces for t in ids[p]]
-            self.known[word] = " ".join([self.numbers[t] for t in tokens]), " ".join([self.names[t] for t in tokens])
+            self.known[word] = self.written([t for p in pieces for t in ids[p]])
 
-    def encode(self, texts: list[str | None]) -> Iterator[tuple[str, str]]:
-        """(token ids, decoded text) of each text, both joined by spaces."""
+    def encode(self, texts: list[str | None]) -> Iterator[list]:
+        """What is remembered of each text's words."""
         split = [self.split(t or "") for t in texts]
         words = set().union(*split)
         if len(self.known) > REMEMBERED:  # go on with the frequent ones
@@ -156,8 +163,7 @@ class TrieEncoder:
         self.learn(words.difference(self.known))
         find = self.known.__getitem__
         for words in split:
-            found = list(map(find, words))
-            yield " ".join([f[0] for f in found]), " ".join([f[1] for f in found])
+            yield list(map(find, words))
 
 
 def tokenizer_file(path: str | None, name: str = "word_bpe_49k.json") -> str:
@@ -181,8 +187,8 @@ def encode_documents(docs: DataFrame, *, tokenizer: str | None = None, key: str
         for batch in batches:
             texts = batch["text"].tolist()
             for a, b in slices(texts, 1 << 22):
-                ids, decoded = zip(*coder.encode(texts[a:b]))
-                yield pd.DataFrame({"key": batch["key"].iloc[a:b], "token_ids": ids, "decoded": decoded})
+                found = [[" ".join(part) for part in zip(*words)] or ["", ""] for words in coder.encode(texts[a:b])]
+                yield pd.DataFrame(found, columns=["token_ids", "decoded"]).assign(key=batch["key"].to_numpy()[a:b])[["key", "token_ids", "decoded"]]
 
     encoded = docs.select(F.col(key).alias("key"), F.col(text).alias("text")) \
         .mapInPandas(encode, f"key {dict(docs.dtypes)[key]}, token_ids string, decoded string")
@@ -190,6 +196,24 @@ def encode_documents(docs: DataFrame, *, tokenizer: str | None = None, key: str
     return encoded.select(F.col("key").alias(key), count.cast("long").alias("n_tokens"), "token_ids", "decoded")
 
 
+def token_arrays(docs: DataFrame, *, tokenizer: str | None = None, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(``key``, n_tokens, token_ids) like ``encode_documents``, with the ids as an
+    array and without decoding them."""
+    spec, name = docs.sparkSession.sparkContext.broadcast(tokenizer_file(tokenizer)), uuid.uuid4().hex
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = once_in_worker(name, lambda: TrieEncoder(spec.value, as_text=False))
+        for batch in batches:
+            for start, texts in parts(batch.column(1)):
+                found = [b"".join(words) for words in coder.encode(texts)]
+                ends = np.cumsum([0, *map(len, found)]) // 4
+                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(texts)), ids], names=["key", "token_ids"])
+
+    encoded = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(encode, f"key {dict(docs.dtypes)[key]}, token_ids array<int>")
+    return encoded.select(F.col("key").alias(key), F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
+
+
 def encode_documents_job(spark: SparkSession, tables: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     return encode_documents(read_table(spark, tables, "documents")).select(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, LongType, StructType
 
-from logtide.llm.tables import keep
+from logtide.llm.tables import forget, keep
 from logtide.sources.tables import read_table
 
 #: Bytes of normalised text in a block.
@@ -39,6 +39,7 @@ def cut_texts(size: int):
     """Rows (id, chars, text) to one row for each block of the normalised text."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         names = [f.split()[0] for f in CUT.split(", ")]
         rows, held = [], 0
 

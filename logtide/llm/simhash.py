@@ -17,12 +17,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.llm.components import smallest_reachable
-from logtide.llm.tables import keep
+from logtide.llm.tables import forget, keep
+from logtide.llm.words import parts
 from logtide.sources.tables import read_table
 
 BITS = 64
@@ -60,9 +62,10 @@ def fingerprint(text: bytes | None, shingle: int) -> int:
 def fingerprints(docs: DataFrame, shingle: int, key: str, text: str) -> DataFrame:
     """(``key``, fingerprint as a signed long) for every row."""
 
-    @F.pandas_udf("long")
-    def of_text(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
+    @F.arrow_udf("long")
+    def of_text(texts: pa.Array) -> pa.Array:
+        forget()
+        return pa.array([fingerprint(t, shingle) for _, part in parts(texts) for t in part], pa.int64())
 
     return docs.select(F.col(key).alias("id"), of_text(F.col(text).cast("binary")).alias("fingerprint"))
 
