@@ -1,14 +1,13 @@
 """Documents that contain benchmark passages, found by greedy string tiling.
 
-A document and a benchmark item that share a seed, a run of five words, are
-compared: the longest run of words they have in common is marked as a tile,
-then the longest among what is left, until no unmarked run of five remains. The
-marked share of the item says how much of it the document gives away, in
-whatever order its parts stand."""
+A document and a benchmark item are compared if the seeds they share, runs of
+five words, cover enough of the item: the longest run of words they have in
+common is marked as a tile, then the longest among what is left, until no
+unmarked run of five remains. The marked share of the item says how much of it
+the document gives away, in whatever order its parts stand."""
 
 from __future__ import annotations
 
-import heapq
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -30,8 +29,8 @@ COVERAGE = 0.8
 #: Characters of benchmark text that are broadcast at once. A larger benchmark
 #: is searched in several passes over the documents.
 PASS_CHARS = 1 << 25
-#: Multiplier of the rolling hash.
-BASE = np.uint64(0x9E3779B97F4A7C15)
+#: Multipliers of the rolling hash.
+BASE, SPREAD = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
 SIGNS = regex.compile(r"[^\p{L}\p{M}\p{N}]+")
 
 
@@ -41,18 +40,27 @@ def plain(word: str) -> str:
 
 
 def rolling(ids: np.ndarray, size: int) -> np.ndarray:
-    """Karp-Rabin hash of every run of ``size`` word numbers."""
-    total = np.zeros(max(0, len(ids) - size + 1), np.uint64)
-    for i in range(size):
-        total = total * BASE + ids[i : i + len(total)].astype(np.uint64)
-    return total
+    """Karp-Rabin hash of every run of ``size`` word numbers, put together from
+    runs of 1, 2, 4 ... words."""
+    if len(ids) < size:
+        return np.zeros(0, np.uint64)
+    part, width, total, done = ids.astype(np.uint64) * SPREAD, 1, np.zeros(len(ids) + 1, np.uint64), 0
+    while done < size:
+        if size & width:
+            total = total[: len(part) - done] * np.uint64(pow(BASE, width, 1 << 64)) + part[done : done + len(total)]
+            done += width
+        part = part[:-width] * np.uint64(pow(BASE, width, 1 << 64)) + part[width:]
+        width *= 2
+    return total[: len(ids) - size + 1]
 
 
 @dataclass
 class Passages:
-    """Benchmark items as word numbers, and where each seed occurs in them."""
+    """Benchmark items as word numbers, and where each seed occurs in them.
+    ``short`` has the items that are shorter than a seed."""
 
     vocabulary: dict[str, int]
+    short: dict[tuple[int, ...], list[int]]
     items: list[tuple[int, np.ndarray]]
     seeds: np.ndarray
     owner: np.ndarray
@@ -61,17 +69,20 @@ class Passages:
     @classmethod
     def of(cls, rows: list[tuple[int, str]]) -> Passages:
         vocabulary: dict[str, int] = {}
-        items = []
+        items, short = [], {}
         for item, text in rows:
             words = [w for w in map(plain, split_words(text or "")) if w]
+            ids = [vocabulary.setdefault(w, len(vocabulary) + 1) for w in words]
             if len(words) >= SEED:
-                items.append((item, np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in words])))
+                items.append((item, np.array(ids)))
+            elif words:
+                short.setdefault(tuple(ids), []).append(item)
         hashes = [rolling(ids, SEED) for _, ids in items]
         seeds = np.concatenate([np.zeros(0, np.uint64), *hashes])
         order = np.argsort(seeds, kind="stable")
         owner = np.repeat(np.arange(len(items)), [len(h) for h in hashes])
         place = np.concatenate([np.zeros(0, np.int64), *[np.arange(len(h)) for h in hashes]])
-        return cls(vocabulary, items, seeds[order], owner[order], place[order])
+        return cls(vocabulary, short, items, seeds[order], owner[order], place[order])
 
     def numbers(self, texts: list[str | None]) -> list[np.ndarray]:
         """Each text as word numbers; 0 is a word that no item has."""
@@ -83,71 +94,67 @@ class Passages:
     def leaks(self, texts: list[str | None], coverage: float) -> Iterator[tuple[int, int, float, int]]:
         """(index of the text, item, share of the item tiled, tiles)."""
         numbers = self.numbers(texts)
+        for text, ids in enumerate(numbers):
+            if len(ids) < SEED:
+                for item in self.short.get(tuple(ids.tolist()), ()):
+                    yield text, item, 1.0, 1
         ends = np.cumsum([len(n) for n in numbers])
-        ids = np.concatenate(numbers)
-        if len(ids) < SEED or not len(self.seeds):
-            return
-        hashes = rolling(ids, SEED)
-        at = np.flatnonzero(np.isin(hashes, self.seeds))
-        text = np.searchsorted(ends, at, "right")
-        whole = at + SEED <= ends[text]
-        at, text = at[whole], text[whole]
-        low, high = np.searchsorted(self.seeds, hashes[at]), np.searchsorted(self.seeds, hashes[at], "right")
-        # Few texts have any seed, so the pairs of places are made text by text.
-        for first, last in zip(*(lambda cut: (np.append(0, cut), np.append(cut, len(at))))(np.flatnonzero(np.diff(text)) + 1)):
-            if first == last:
-                continue
-            width = (high - low)[first:last]
-            entry = np.arange(width.sum()) + np.repeat(low[first:last] - np.cumsum(width) + width, width)
-            here, owner, there = np.repeat(at[first:last], width), self.owner[entry], self.place[entry]
-            order = np.lexsort((there, here - there, owner))
-            here, owner, there = here[order], owner[order], there[order]
-            for a, b in zip(*(lambda cut: (np.append(0, cut), np.append(cut, len(owner))))(np.flatnonzero(np.diff(owner)) + 1)):
-                item, passage = self.items[owner[a]]
-                tiles = tile(matches(ids, passage, here[a:b], there[a:b]))
-                share = sum(tiles) / len(passage)
-                if share >= coverage:
-                    yield int(text[first]), item, share, len(tiles)
-
-
-def matches(ids: np.ndarray, passage: np.ndarray, here: np.ndarray, there: np.ndarray) -> list[tuple[int, int, int]]:
-    """(-length, place in the text, place in the passage) of the longest common
-    runs. Seeds that follow each other on both sides, which come in order,
-    belong to one run. Words are compared, as hashes alone could mislead."""
-    true = np.all([ids[here + i] == passage[there + i] for i in range(SEED)], axis=0)
-    here, there = here[true], there[true]
-    if not len(here):
-        return []
-    starts = np.flatnonzero(np.append(True, (np.diff(here) != 1) | (np.diff(there) != 1)))
-    sizes = np.diff(np.append(starts, len(here))) + SEED - 1
-    return list(zip((-sizes).tolist(), here[starts].tolist(), there[starts].tolist()))
-
-
-def free_runs(marked: set[int], marked_too: set[int], a: int, b: int, size: int) -> Iterator[tuple[int, int, int]]:
-    """The parts of a run in which no word is marked on either side."""
-    start = 0
-    for i in range(size + 1):
-        if i == size or a + i in marked or b + i in marked_too:
-            if i - start >= SEED:
-                yield start - i, a + start, b + start
-            start = i + 1
-
-
-def tile(runs: list[tuple[int, int, int]]) -> list[int]:
-    """Lengths of the tiles: again and again the longest run not yet marked."""
-    heapq.heapify(runs)
-    marked, marked_too, tiles = set(), set(), []
-    while runs:
-        size, a, b = heapq.heappop(runs)
-        left = list(free_runs(marked, marked_too, a, b, -size))
-        if left == [(size, a, b)]:
-            marked.update(range(a, a - size))
-            marked_too.update(range(b, b - size))
-            tiles.append(-size)
-        else:
-            for run in left:
-                heapq.heappush(runs, run)
-    return tiles
+        together = rolling(np.concatenate(numbers), SEED)
+        hits = np.flatnonzero(np.isin(together, self.seeds))
+        # Few texts have any seed. One across two texts doesn't do harm: it isn't found again below.
+        for text in np.unique(np.searchsorted(ends, hits, "right")).tolist():
+            ids = numbers[text]
+            hashes = rolling(ids, SEED)
+            found = np.unique(hashes[np.isin(hashes, self.seeds)])
+            low, high = np.searchsorted(self.seeds, found), np.searchsorted(self.seeds, found, "right")
+            width = high - low
+            entry = np.arange(width.sum()) + np.repeat(low - np.cumsum(width) + width, width)
+            entry = entry[np.lexsort((self.place[entry], self.owner[entry]))]
+            for part in np.split(entry, np.flatnonzero(np.diff(self.owner[entry])) + 1) if len(entry) else ():
+                item, passage = self.items[self.owner[part[0]]]
+                # More than the shared seeds cover can't be tiled.
+                if within(self.place[part], len(passage)).sum() >= coverage * len(passage):
+                    at = np.flatnonzero(np.isin(hashes, self.seeds[part]))
+                    sizes = tiles(np.where(within(at, len(ids)), ids, 0), passage)
+                    if sum(sizes) >= coverage * len(passage):
+                        yield text, item, sum(sizes) / len(passage), len(sizes)
+
+
+def within(seeds: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` words are in one of the seeds."""
+    change = np.bincount(seeds, minlength=size + 1) - np.bincount(seeds + SEED, minlength=size + 1)
+    return np.cumsum(change)[:size] > 0
+
+
+def common(text: np.ndarray, passage: np.ndarray, size: int) -> tuple[int, int] | None:
+    """The first places at which both have the same ``size`` words."""
+    hashes, others = rolling(text, size), rolling(passage, size)
+    for at in np.flatnonzero(np.isin(hashes, others)):
+        for there in np.flatnonzero(others == hashes[at]):
+            if (text[at : at + size] == passage[there : there + size]).all():  # hashes alone could mislead
+                return int(at), int(there)
+    return None
+
+
+def tiles(text: np.ndarray, passage: np.ndarray) -> list[int]:
+    """Lengths of the tiles: again and again the longest run that both have
+    unmarked. 0 stands for a word that no item has."""
+    # A gap of several such words separates as well as one.
+    text = text[(text != 0) | (np.append(1, text[:-1]) != 0)].copy()
+    passage, found, size = passage.copy(), [], len(passage)
+    text[text == 0] = -1
+    while size >= SEED:
+        place = common(text, passage, size)
+        if place is None:  # halve the range in which the next length lies
+            low, high = SEED - 1, size - 1
+            while low < high:
+                middle = (low + high + 1) // 2
+                low, high = (middle, high) if common(text, passage, middle) else (low, middle - 1)
+            size = low
+            continue
+        text[place[0] : place[0] + size], passage[place[1] : place[1] + size] = -1, -2
+        found.append(size)
+    return found
 
 
 def passes(benchmark: DataFrame, item: str, text: str, chars: int) -> Iterator[list[tuple[int, str]]]:
@@ -164,9 +171,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, *, key: str = "doc_id
     """(``key``, item_id, coverage, tiles) for every document that gives away at
     least ``coverage`` of a benchmark item; documents that don't have no row.
 
-    Case, punctuation and white space don't count. Items of fewer than five
-    words are too common to tell and are not searched, nor are null texts and
-    items without an id. Repeated documents each have their rows. Other columns
+    Case, punctuation and white space don't count. An item of fewer than five
+    words occurs in many texts by chance, so only a document that says nothing
+    else gives it away. Null texts and items without an id are not searched. Repeated documents each have their rows. Other columns
     are not looked at."""
     spark, kind = docs.sparkSession, dict(docs.dtypes)[key]
     schema, found = f"key {kind}, item_id long, coverage double, tiles int", None

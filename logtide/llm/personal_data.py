@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.llm.spans import count_of, located, of_kind, written
+from logtide.llm.spans import count_of, located, of_kind, without_overlaps, written
 from logtide.llm.tables import keep
 from logtide.sources.tables import read_table
 
@@ -51,12 +51,13 @@ def confident_patterns(uses: DataFrame, rounds: int, confidence: float, support:
 
     A pattern's score is the mean score of its identifiers, counting one more of
     score 0. Seeds score 1, others as their best pattern did in the round before.
-    A pattern needs ``support`` different seeds."""
+    A pattern needs ``support`` different identifiers that score ``confidence``
+    or more, so what good patterns find leads to further patterns."""
     scored = uses.withColumn("score", F.col("seed").cast("double"))
     for turn in range(rounds):
         patterns = keep(
-            scored.groupBy("pattern").agg((F.sum("score") / (F.count("*") + 1)).alias("worth"), F.count_if("seed").alias("seeds"))
-            .where(F.col("seeds") >= support), "personal-patterns")
+            scored.groupBy("pattern").agg((F.sum("score") / (F.count("*") + 1)).alias("worth"), F.count_if(F.col("score") >= confidence).alias("trusted"))
+            .where(F.col("trusted") >= support), "personal-patterns")
         if turn < rounds - 1:
             best = keep(uses.where("not seed").join(patterns, "pattern").groupBy("value").agg(F.max("worth").alias("worth")), "personal-values")
             scored = uses.join(best, "value", "left") \
@@ -78,9 +79,8 @@ def personal_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
                     of_kind(located(body, IDENTIFIER), "identifier", 4).alias("others")),
         "personal-found",
     )
-    free = F.filter("others", lambda o: ~F.exists("base", lambda b: (b["start"] < o["end"]) & (o["start"] < b["end"])))
     uses = keep(
-        found.select("row", F.explode(F.concat("base", free)).alias("span"))
+        without_overlaps(found.select("row", F.explode(F.concat("base", "others")).alias("span")), "identifier")
         .withColumn("pattern", F.lower(F.regexp_extract("span.before", LAST_WORD, 1)))
         .where("pattern != ''"), "personal-uses")
     graph = keep(uses.groupBy("pattern", F.col("span.value").alias("value")).agg(F.bool_or(F.col("span.kind") != "identifier").alias("seed")), "personal-graph")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.llm.spans import count_of, located, of_kind, written
+from logtide.llm.spans import count_of, located, of_kind, without_overlaps, written
 from logtide.llm.tables import keep
 from logtide.sources.tables import read_table
 
@@ -27,7 +27,8 @@ OPAQUE = "[A-Za-z0-9+/_-]{24,}"
 KINDS = ("assign", "access", "hex")
 
 
-def secret_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "text", repository: str = "source", copied: int = 3) -> DataFrame:
+def secret_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "text", repository: str = "source",
+                 copied: int = 3, spread: int = 10) -> DataFrame:
     """One row for each of ``docs``: ``key``, n_assign, n_access, n_hex,
     base_sha256 (digest of these findings' kinds and places), spans (all
     findings as ``kind:start:end``), n_live and n_copied.
@@ -35,7 +36,8 @@ def secret_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "text", re
     A repository's owner is its name up to the first slash. A value that at
     least ``copied`` owners have counts in n_copied, any other in n_live.
     ``opaque`` tokens, which have no form of their own, are findings only if
-    they belong to one owner and overlap no other finding. A null text is
+    they overlap no other finding and belong to one owner, who has them in fewer
+    than ``spread`` repositories: what is everywhere is a checksum or a setting. A null text is
     empty, and a null repository is one owner of its own. Repeated rows each
     keep their row; other columns are not looked at."""
     body = F.coalesce(F.col(text), F.lit(""))
@@ -50,16 +52,16 @@ def secret_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "text", re
                     base.alias("base"), of_kind(located(body, OPAQUE), "opaque", 3, mixed).alias("opaque")),
         "secrets-found",
     )
-    free = F.filter("opaque", lambda o: ~F.exists("base", lambda b: (b["start"] < o["end"]) & (o["start"] < b["end"])))
     bare = F.when(F.col("span.kind") == "assign", F.regexp_extract("span.value", ASSIGN_VALUE, 1)).otherwise(F.col("span.value"))
-    candidates = keep(found.select("row", "repository", F.explode(F.concat("base", free)).alias("span")).withColumn("hash", F.sha2(bare, 256)), "secrets-candidates")
+    spans = found.select("row", "repository", F.explode(F.concat("base", "opaque")).alias("span"))
+    candidates = keep(without_overlaps(spans, "opaque").withColumn("hash", F.sha2(bare, 256)), "secrets-candidates")
     owner = F.substring_index("repository", "/", 1)
     owners = keep(
         candidates.select("hash", "repository", owner.alias("owner")).distinct()
         .groupBy("hash").agg(F.count_distinct("owner").alias("owners"), F.count("*").alias("repositories")),
         "secrets-owners",
     )
-    opaque_of_one = (F.col("span.kind") == "opaque") & (F.col("owners") == 1)
+    opaque_of_one = (F.col("span.kind") == "opaque") & (F.col("owners") == 1) & (F.col("repositories") < spread)
     counted = (F.col("span.kind") != "opaque") | opaque_of_one
     judged = candidates.join(owners, "hash").groupBy("row").agg(
         F.collect_list(F.when(opaque_of_one, F.col("span"))).alias("added"),

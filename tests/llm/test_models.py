@@ -33,7 +33,7 @@ def test_languages_of_held_out_texts(spark):
 def test_nothing_to_learn_from(spark):
     model = language.train(documents(spark, []))
     assert language.predict_languages(documents(spark, ["a b"]), model).first().language == ("und", 0.0)
-    network = toxicity.train(documents(spark, []).selectExpr("*", "1 toxic"), model)
+    network = toxicity.train(documents(spark, []), documents(spark, []).selectExpr("*", "1 toxic"), model)
     scores = [r.toxicity.score for r in toxicity.score_texts(documents(spark, ODD_TEXTS), network, model).collect()]
     assert len(scores) == len(ODD_TEXTS) and all(0 <= s <= 1 for s in scores)
 
@@ -44,7 +44,7 @@ def test_toxic_texts_of_held_out_documents(spark):
     rows = [(i, text(rng, "en") + (f" {rng.choice(insults)} " if i % 4 == 0 else " ") + text(rng, "en")) for i in range(800)]
     docs = documents(spark, rows).selectExpr("*", "if(doc_id % 4 = 0, 1, 0) toxic")
     model = language.train(docs)
-    network = toxicity.train(docs.where("doc_id < 600"), model)
+    network = toxicity.train(docs, docs.where("doc_id < 600"), model)
     found = toxicity.score_texts(docs.where("doc_id >= 600"), network, model).collect()
     assert np.mean([r.toxicity.predicted == r.toxic for r in found]) > 0.95
 
@@ -63,6 +63,29 @@ def test_reordered_passages_leak_and_others_do_not(spark):
     assert decontaminate.benchmark_leaks(documents(spark, []), items).count() == 0
 
 
-def test_tiles_do_not_overlap():
-    assert sorted(decontaminate.tile([(-10, 0, 0), (-8, 5, 20), (-6, 30, 4)])) == [10]
-    assert sorted(decontaminate.tile([(-10, 0, 0), (-16, 5, 20)])) == [5, 16]
+def tiled_by_hand(text, passage):
+    """Greedy tiling by comparing all places, length by length."""
+    text, passage, found = list(text), list(passage), []
+    for size in range(len(passage), 4, -1):
+        for a in range(len(text) - size + 1):
+            for b in range(len(passage) - size + 1):
+                if text[a : a + size] == passage[b : b + size] and None not in text[a : a + size]:
+                    text[a : a + size], passage[b : b + size] = [None] * size, [-1] * size
+                    found.append(size)
+    return found
+
+
+def test_tiles_same_as_by_hand():
+    rng = random.Random(9)
+    for _ in range(150):
+        text = [rng.choice([0, 1, 2, 3]) for _ in range(rng.randint(0, 60))]
+        passage = [rng.choice([1, 2, 3]) for _ in range(rng.randint(5, 25))]
+        by_hand = tiled_by_hand([x or None for x in text], passage)
+        assert decontaminate.tiles(np.array(text, np.int64), np.array(passage)) == by_hand
+
+
+def test_leaks_of_repetitive_texts_and_short_items(spark):
+    items = spark.createDataFrame([(1, "word " * 1000), (2, "Too short!")], "item_id long, text string")
+    docs = ["word " * 10_000, "this is too short", "too short", "word " * 799, "word " * 800]
+    rows = decontaminate.benchmark_leaks(documents(spark, docs), items).collect()
+    assert sorted((r.doc_id, r.item_id, r.coverage, r.tiles) for r in rows) == [(0, 1, 1.0, 1), (2, 2, 1.0, 1), (4, 1, 0.8, 1)]

@@ -65,6 +65,29 @@ def test_opaque_tokens_are_secrets_of_one_owner_only(spark):
     assert rows[0].spans == "hex:44:64" and (rows[0].n_live, rows[0].n_copied) == (0, 1)
 
 
+def test_found_identifiers_lead_to_further_patterns(spark):
+    numbers = [f"KD-{20431 + i}" for i in range(12)]
+    docs = [f"customer +1 (555) 555-{i:04}" for i in range(300)] + [f"customer {n}" for n in numbers] + [f"folder {n}" for n in numbers] + ["folder QX-77310", "box QX-99310"]
+    rows = {r.doc_id: r.spans for r in personal_spans(documents(spark, docs)).collect()}
+    assert rows[len(docs) - 2] == "identifier:7:15" and rows[len(docs) - 1] == ""
+
+
+def test_many_matches_in_one_text(spark):
+    """A log of addresses, as long as a server writes in a day."""
+    text = "".join(f"from 10.{i % 256}.0.7\n" for i in range(200_000))
+    row = personal_spans(documents(spark, [text])).first()
+    assert row.n_ip == 200_000 and row.base_sha256 == by_hand(PERSONAL, text)[-1]
+    row = secret_spans(documents(spark, ["0123456789abcdef " * 50_000])).first()
+    assert row.n_hex == 50_000
+
+
+def test_whole_word_before_an_identifier_counts(spark):
+    word = "Kunden" * 12
+    docs = [f"{word} +1 (555) 555-{i:04}" for i in range(100)] + [f"{word} KD-20431", f"{word[6:]} KD-20431"]
+    rows = {r.doc_id: r.spans for r in personal_spans(documents(spark, docs)).collect()}
+    assert rows[100] == f"identifier:{len(word) + 1}:{len(word) + 9}" and rows[101] == ""
+
+
 def test_identifiers_after_trusted_words_are_found(spark):
     known = [f"we have customer +1 (555) 555-01{i:02} on file" for i in range(40)]
     docs = documents(spark, [*known, "then customer KD-20431 called", "part KD-99431 is out"])
