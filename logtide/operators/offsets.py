@@ -17,6 +17,9 @@ OFFSET_BUCKET = 1 << 20
 # Largest position table broadcast to message scans (groups x partitions).
 MAX_BROADCAST_POSITIONS = 1_000_000
 
+# Up to so many positions become a condition of the scan; more are joined.
+MAX_LITERAL_POSITIONS = 300
+
 
 def committed_offsets(commits: DataFrame) -> DataFrame:
     """Current position per (group, topic, partition): the latest commit
@@ -59,6 +62,10 @@ def from_committed(messages: DataFrame, commits: DataFrame, group: F.Column) ->
     """Messages at or after the latest commit of ``group`` (a column of the
     messages, e.g. the transcoder group of their topic) for their partition;
     a partition without a commit is read whole."""
+    own = latest_positions(commits).where(F.col("group_id") == group)
+    few = own.limit(MAX_LITERAL_POSITIONS + 1).collect()
+    if len(few) <= MAX_LITERAL_POSITIONS:
+        return messages.where(at_or_after([(p["topic"], p["partition"], p["committed_offset"]) for p in few]))
     positions = _sized(
         latest_positions(commits).select(
             F.col("group_id").alias("__g"), F.col("topic").alias("__t"), F.col("partition").alias("__p"),
@@ -77,6 +84,17 @@ def from_committed(messages: DataFrame, commits: DataFrame, group: F.Column) ->
     )
 
 
+def at_or_after(starts: list[tuple[str, int, int]]) -> F.Column:
+    """Condition on messages: at or after the offset given for their topic and
+    partition, if there is one. As it has plain values only, it reaches the scan,
+    which skips files and row groups of earlier offsets."""
+    known, due = F.lit(False), F.lit(False)
+    for topic, partition, start in starts:
+        here = (F.col("topic") == topic) & (F.col("partition") == partition)
+        known, due = known | here, due | (here & (F.col("offset") >= start))
+    return due | ~known
+
+
 def next_commits(processed: DataFrame, group: F.Column, commit_time) -> DataFrame:
     """Commit rows placing each partition's position one past the highest
     offset processed."""

@@ -68,30 +68,3 @@ def render_lines(points: DataFrame) -> DataFrame:
 
 def with_date(points: DataFrame) -> DataFrame:
     return points.withColumn("date", utc_date(F.col("time")))
-
-
-def expire_date_partitions(spark, table_path: str, keep_from_date) -> list[str]:
-    """Delete the ``date=...`` partition folders of a point table whose date
-    lies wholly before ``keep_from_date`` (a ``datetime.date``), and return
-    them. Only whole expired days are removed; readers filter the boundary
-    day exactly with ``retain_since``. Works on any Hadoop filesystem."""
-    import datetime as dt
-
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    removed = []
-    if not fs.exists(root):
-        return removed
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith("date=")):
-            continue
-        try:
-            day = dt.date.fromisoformat(name[len("date="):])
-        except ValueError:
-            continue
-        if day < keep_from_date:
-            fs.delete(status.getPath(), True)
-            removed.append(name)
-    return sorted(removed)

@@ -26,6 +26,7 @@ from logtide.sources.topics import read_topic_files
 from logtide.streaming import live
 from logtide.streaming.pipelines import load, release, run_bounded, start_load, start_transcode, transcode, write_loaded, write_transcoded
 from logtide.streaming.sinks import batch_time, read_table_or_empty
+from logtide.streaming.timings import read_timed_requests, start_timed_requests
 
 KEY = ["topic", "partition", "offset"]
 
@@ -34,6 +35,7 @@ def _stream(spark: SparkSession, tables: str, name: str, topics: list[str] | Non
     return read_topic_files(spark, tables, topics=topics, stream=True, glob=f"{name}.parquet")
 
 
+TIMING_SCHEMA = "topic string, partition long, offset long, reported_at timestamp, duration_us long"
 ENCODED_OUTPUT_SCHEMA = T.StructType(
     [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
      T.StructField("value", T.BinaryType()), T.StructField("topic", T.StringType())]
@@ -143,6 +145,14 @@ def wait_for_all(running: dict) -> None:
         raise RuntimeError(f"routes failed: {failed}")
 
 
+def timed_requests_stream_job(spark: SparkSession, tables: str, wait: str = "10 minutes") -> DataFrame:
+    """Requests and their response times, read as two streams."""
+    root = work_folder(spark, "timed-requests")
+    timings = spark.readStream.schema(TIMING_SCHEMA).option("pathGlobFilter", "request_timings.parquet").parquet(tables)
+    start_timed_requests(_stream(spark, tables, "raw_messages"), timings, root, wait).awaitTermination()
+    return read_timed_requests(spark, root)
+
+
 def _run_windows(spark: SparkSession, tables: str, name: str, build, key_names, value_names, extra=None):
     """Run an append-mode windowed aggregation over the raw stream; return
     (closed windows, still-open windows) as DataFrames of the same columns."""

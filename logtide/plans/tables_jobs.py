@@ -13,7 +13,7 @@ from logtide.operators.messages import count_copies, distinct_messages
 from logtide.operators.validate import accepted_requests, classify_raw
 from logtide.operators.wire import classify_encoded
 from logtide.plans.common import avro_messages, consumer_offsets, raw_messages, stored_points
-from logtide.schema import LOADER_GROUP, POINT_COLUMNS
+from logtide.schema import LOADER_GROUP, POINT_COLUMNS, POINT_SCHEMA
 from logtide.session import work_folder
 from logtide.sources.topics import append_topic_folder, assign_offsets, read_topic_files
 from logtide.streaming.pipelines import load
@@ -84,25 +84,6 @@ def point_retention_job(spark: SparkSession, tables: str, as_of: str = "2026-03-
     return points.retain_since(stored_points(spark, tables), "time", instant(as_of) - _days(7))
 
 
-def expire_retention_job(spark: SparkSession, tables: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Kept and dropped row counts of each table under retention as of
-    ``as_of``: a week of points (by ingestion time), a day of messages (by
-    broker time)."""
-    t = instant(as_of)
-
-    def tally(df: DataFrame, name: str, col: str, period) -> DataFrame:
-        kept = F.col(col) >= (t - period)
-        return df.agg(
-            F.count(F.when(kept, 1)).alias("kept"), F.count(F.when(~kept | kept.isNull(), 1)).alias("dropped")
-        ).select(F.lit(name).alias("target"), "kept", "dropped")
-
-    return (
-        tally(stored_points(spark, tables), "stored_points", "time", _days(7))
-        .unionByName(tally(raw_messages(spark, tables), "raw_messages", "broker_time", _days(1)))
-        .unionByName(tally(avro_messages(spark, tables), "avro_messages", "broker_time", _days(1)))
-    )
-
-
 def latest_points_job(spark: SparkSession, tables: str) -> DataFrame:
     """One stored point per message key, the last one written."""
     return points.latest_points(stored_points(spark, tables))
@@ -140,24 +121,24 @@ def point_sink_job(spark: SparkSession, tables: str) -> DataFrame:
     out = work_folder(spark, "point-sink")
     for _ in range(2):
         overwrite_partitions(batches.select(*POINT_COLUMNS), out, ["date", "batch_id"])
-    return spark.read.parquet(out).select(*POINT_COLUMNS)
+    return spark.read.schema(POINT_SCHEMA).parquet(out).select(*POINT_COLUMNS)
 
 
 def topic_sink_job(spark: SparkSession, tables: str) -> DataFrame:
     """Encoded records appended to a fresh topic folder with dense offsets,
     then scanned back."""
-    records = avro_messages(spark, tables).filter(F.col("value").isNotNull()).select("topic", "value")
+    records = avro_messages(spark, tables).filter(F.col("value").isNotNull()).select(*KEY, "value")
     out = work_folder(spark, "topics")
-    append_topic_folder(assign_offsets(records, TOPIC_PARTITIONS), out)
+    append_topic_folder(assign_offsets(records, TOPIC_PARTITIONS, by=["partition", "offset"]), out)
     return read_topic_files(spark, out).select(*KEY, "value")
 
 
 def publish_topics_job(spark: SparkSession, tables: str) -> DataFrame:
     """Stored points published to the raw service topics as log lines."""
     pts = stored_points(spark, tables).filter(F.col("service").isNotNull())
-    records = pts.select(F.col("service").alias("topic"), F.encode(points.render_line(), "UTF-8").alias("value"))
+    records = pts.select(F.col("service").alias("topic"), F.encode(points.render_line(), "UTF-8").alias("value"), "time", "offset")
     out = work_folder(spark, "topics")
-    append_topic_folder(assign_offsets(records, TOPIC_PARTITIONS), out)
+    append_topic_folder(assign_offsets(records, TOPIC_PARTITIONS, by=["value", "time", "offset"]), out)
     return read_topic_files(spark, out).select(*KEY, "value")
 
 

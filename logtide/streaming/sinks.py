@@ -76,6 +76,9 @@ def unseen_messages(batch: DataFrame, paths: list[str], batch_id: int) -> DataFr
         .where(F.col("batch_id") != batch_id).withColumn("source", plain_topic(F.col("topic"))) \
         .where(F.col("offset").between(min(s["low"] for s in spans), max(s["high"] for s in spans)) & within) \
         .select("source", "partition", "offset")
+    # An old copy makes the span long, so only keys that the batch has are kept.
+    own = distinct.select(plain_topic(F.col("topic")).alias("source"), "partition", "offset")
+    written = written.join(own, ["source", "partition", "offset"], "left_semi")
     # Few keys remain. Writing them down keeps the batch's plan free of the
     # tables that the batch is about to write.
     checkpoint_root(spark)

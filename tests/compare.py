@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["raw_messages", "avro_messages", "stored_points", "consumer_offsets", "route_catalog", "client_labels"]
+TABLES = ["raw_messages", "avro_messages", "stored_points", "consumer_offsets", "route_catalog", "client_labels", "request_timings", "route_budgets"]
 
 
 class Approx(float):
