@@ -54,7 +54,7 @@ def _assign(df: DataFrame, cols: list[str], centres: list[list[float]]) -> Colum
     return best
 
 
-def kmeans(points: DataFrame, cols: list[str], k: int, checkpoint, still: float = 1e-12) -> DataFrame:
+def kmeans(points: DataFrame, cols: list[str], k: int, checkpoint, still: float = 1e-10) -> DataFrame:
     """Lloyd's k-means on a (checkpointed) table of points; returns the
     points with ``cluster``. Seeding is farthest-first from the point with
     the smallest hash, one aggregation per seed; each round assigns points

@@ -18,6 +18,9 @@ from logtide.streaming.sinks import overwrite_partitions, read_table_or_empty
 
 DEFAULT_SEED = 7
 
+# Clients that the sketch of frequent items keeps count of.
+TRACKED_CLIENTS = 10_000
+
 
 def _per_service_volume(spark: SparkSession, tables: str) -> int:
     """Messages per service of the raw topics: the synthetic volume that
@@ -74,14 +77,14 @@ def approx_byte_quantiles_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_heavy_hitters_job(spark: SparkSession, tables: str, share: float = 0.01) -> DataFrame:
-    """Clients with at least ``share`` of all requests. Counts come from a
-    partial-aggregated hash aggregation (memory per task bounded, spillable);
-    the report threshold sits between share/2 and share, so every client at
-    ``share`` is reported and none under share/2."""
-    req = _accepted(spark, tables, columns=["ip"])
-    total = req.agg(F.count(F.lit(1))).scalar()
-    per_ip = req.groupBy("ip").agg(F.count(F.lit(1)).alias("est_requests"))
-    return per_ip.filter(F.col("est_requests") >= total * (0.75 * share))
+    """Clients with at least ``share`` of all requests, from a sketch of frequent
+    items: its memory is fixed, and counts are off by a few parts in ten thousand
+    of all requests at most. The report's threshold sits between share/2 and
+    share, so every client at ``share`` is reported and none under share/2."""
+    top = F.expr(f"approx_top_k(ip, {int(2 / share)}, {TRACKED_CLIENTS})")
+    found = _accepted(spark, tables, columns=["ip"]).agg(F.count("*").alias("total"), top.alias("top"))
+    return found.select("total", F.explode("top").alias("client")).where(F.col("client.count") >= F.col("total") * (0.75 * share)) \
+        .select(F.col("client.item").alias("ip"), F.col("client.count").alias("est_requests"))
 
 
 def sample_requests_job(spark: SparkSession, tables: str, fraction: float = 0.01, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -150,21 +153,22 @@ def error_spikes(counts: DataFrame) -> DataFrame:
         .select("service", "bucket_start", "requests", "server_errors", "baseline_mean", "baseline_sd", "z")
 
 
-def merge_into_rollup(requests: DataFrame, folder: str) -> DataFrame:
+def merge_into_rollup(requests: DataFrame, folder: str, delivery: int = 0) -> DataFrame:
     """Merge requests into the hourly rollup kept in ``folder`` and return it.
 
     A batch is all that arrived in one hour of broker time. What it adds to each
     (service, hour) is kept in a partition of its own, so merging a batch again
     replaces its part instead of counting it twice, and late requests add to the
-    hours they belong to. The rollup is the sum of all parts."""
+    hours they belong to. If an hour arrives in several deliveries, each has its
+    own number. The rollup is the sum of all parts."""
     parts, table = os.path.join(folder, "parts"), os.path.join(folder, "table")
     added = requests.groupBy(
-        F.floor(F.unix_seconds("broker_time") / 3600).alias("batch"), "service", floor_timestamp(F.col("event_time"), 3600).alias("hour"),
+        F.lit(delivery).alias("delivery"), F.floor(F.unix_seconds("broker_time") / 3600).alias("batch"), "service", floor_timestamp(F.col("event_time"), 3600).alias("hour"),
     ).agg(
         F.count(F.lit(1)).alias("requests"), F.sum("byte").alias("bytes"),
         F.count(F.when(is_error(F.col("status")), 1)).alias("errors"), F.max("broker_time").alias("last_arrival"),
     )
-    overwrite_partitions(added, parts, ["batch"])
+    overwrite_partitions(added, parts, ["delivery", "batch"])
     rollup = read_table_or_empty(requests.sparkSession, parts, added.schema).groupBy("service", "hour").agg(
         *[F.sum(c).alias(c) for c in ("requests", "bytes", "errors")], F.max("last_arrival").alias("last_arrival"))
     rollup.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(table)

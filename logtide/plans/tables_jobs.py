@@ -13,11 +13,12 @@ from logtide.operators.messages import count_copies, distinct_messages
 from logtide.operators.validate import accepted_requests, classify_raw
 from logtide.operators.wire import classify_encoded
 from logtide.plans.common import avro_messages, consumer_offsets, raw_messages, stored_points
-from logtide.schema import LOADER_GROUP, POINT_COLUMNS, POINT_SCHEMA
+from logtide.schema import LOADER_GROUP, POINT_COLUMNS, POINT_SCHEMA, SERVICES
 from logtide.session import work_folder
 from logtide.sources.topics import append_topic_folder, assign_offsets, read_topic_files
 from logtide.streaming.pipelines import load
 from logtide.streaming.sinks import overwrite_partitions
+from logtide.streaming.versions import VersionedPoints
 
 KEY = ["topic", "partition", "offset"]
 
@@ -30,10 +31,10 @@ DEFAULT_AS_OF = "2026-03-09T00:00:00Z"
 TOPIC_PARTITIONS = 3
 
 
-def raw_topic_scan_job(spark: SparkSession, tables: str, topics: list[str] | None = None) -> DataFrame:
-    """Raw topic messages with the fixed message columns (broker_time renamed)."""
-    df = raw_messages(spark, tables)
-    return df if topics is None else df.filter(F.col("topic").isin(topics))
+def raw_topic_scan_job(spark: SparkSession, tables: str, topics: list[str] = SERVICES) -> DataFrame:
+    """The services' raw messages with the fixed message columns (broker_time
+    renamed), from the earliest on. ``follow_topic_files`` starts at the latest."""
+    return raw_messages(spark, tables).filter(F.col("topic").isin(topics))
 
 
 def encoded_topic_scan_job(spark: SparkSession, tables: str, start: str = "earliest") -> DataFrame:
@@ -100,14 +101,13 @@ def render_lines_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def reload_points_upsert_job(spark: SparkSession, tables: str, now: str = DEFAULT_AS_OF, batch_id: int = 0) -> DataFrame:
-    """The point table after merging freshly loaded points by message key,
-    written to a new folder (only affected date partitions replaced)."""
-    stored = stored_points(spark, tables)
+    """The point table after merging freshly loaded points by message key. It is
+    copied first; the merge then writes only the dates that it changes."""
+    stored, table = stored_points(spark, tables), VersionedPoints(spark, work_folder(spark, "points"))
+    table.replace(stored, stored.select("date").distinct())
     fresh, _ = load(distinct_messages(avro_messages(spark, tables)), _literal_time(spark, now), batch_id)
-    merged = points.merge_points(stored, fresh)
-    out = work_folder(spark, "points")
-    overwrite_partitions(merged, out, ["date"])
-    return spark.read.parquet(out).select(*POINT_COLUMNS)
+    table.merge(fresh)
+    return table.read()
 
 
 def _literal_time(spark: SparkSession, text: str):

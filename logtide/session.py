@@ -58,7 +58,4 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job
     (output tables, stream checkpoints). Never reused, never removed here."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, "logtide", f"{name}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(checkpoint_root(spark), "logtide", f"{name}-{uuid.uuid4().hex[:12]}")

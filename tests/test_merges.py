@@ -44,3 +44,31 @@ def test_spikes_against_an_hour_with_empty_buckets(spark):
     before = [2, 0, 0, 0, 0, 0, 1, 0, 0, 0, 0, 0]
     assert [r.bucket_start for r in spikes] == [at(2)]
     assert np.allclose([spikes[0].baseline_mean, spikes[0].baseline_sd, spikes[0].z], [np.mean(before), np.std(before), (9 - np.mean(before)) / np.std(before)])
+
+
+def test_merge_rewrites_only_the_dates_that_it_changes(spark, tmp_path):
+    """Points made up for the test: a message stored twice, one that is loaded
+    again, one without a key, and dates that have nothing to do with them."""
+    import datetime as dt
+    import os
+
+    from logtide.schema import POINT_SCHEMA
+    from logtide.streaming.versions import VersionedPoints
+
+    def points(*rows):  # (day, offset, byte)
+        made = [dict(date=dt.date(2026, 3, d), time=dt.datetime(2026, 3, d, tzinfo=dt.timezone.utc), offset=o, topic=o and "t", partition=o and 0, byte=b, batch_id=d) for d, o, b in rows]
+        return spark.createDataFrame([tuple(r.get(c) for c in POINT_SCHEMA.names) for r in made], POINT_SCHEMA)
+
+    def files():
+        return {os.path.join(root, n) for root, _, names in os.walk(tmp_path) for n in names if n.endswith(".parquet") and "_versions" not in root}
+
+    table, stored = VersionedPoints(spark, str(tmp_path)), points((1, 1, 10), (2, 2, 20), (3, 2, 21), (4, 3, 30), (5, None, 0), (5, None, 0), (6, 4, 40))
+    table.replace(stored, stored.select("date").distinct())
+    before = files()
+    fresh = points((9, 3, 31), (9, 5, 50))
+    assert [d.day for d in table.merge(fresh)] == [2, 3, 4, 9]
+    assert before <= files() and {f.split("date=")[1][:10] for f in files() - before} == {"2026-03-03", "2026-03-09"}
+    expected = [(0, 0), (0, 0), (1, 10), (2, 21), (3, 31), (4, 40), (5, 50)]
+    assert sorted((r.offset or 0, r.byte) for r in table.read().collect()) == expected
+    assert [d.day for d in table.merge(fresh)] == [9]  # once more: nothing else changes
+    assert sorted((r.offset or 0, r.byte) for r in table.read().collect()) == expected

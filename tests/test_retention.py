@@ -21,7 +21,7 @@ def messages(spark, rows):
 
 
 def slices(table):
-    return sorted(n for n in os.listdir(table.folder) if n.startswith("slice="))
+    return sorted(n for n in os.listdir(table.folder.removeprefix("file:")) if n.startswith("slice="))
 
 
 def test_scan_returns_exactly_what_is_left_and_expiring_again_deletes_nothing(spark):
