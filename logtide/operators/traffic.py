@@ -25,10 +25,11 @@ def count_if(cond: Column) -> Column:
 
 
 def service_summary(requests: DataFrame) -> DataFrame:
-    """Per service: requests, bytes, errors (status >= 400), distinct clients."""
+    """Per service: requests, bytes (null if the sum is beyond a long), errors
+    (status >= 400), distinct clients."""
     return requests.groupBy("service").agg(
         count_all().alias("requests"),
-        F.sum("byte").cast("bigint").alias("bytes"),
+        F.try_sum("byte").alias("bytes"),
         count_if(is_error(F.col("status"))).alias("errors"),
         F.countDistinct("ip").alias("clients"),
     )
