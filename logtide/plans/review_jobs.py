@@ -1,12 +1,15 @@
-"""Jobs for the review of traffic: incidents, budgets, clients' main hosts, and
-rejected lines that can be repaired."""
+"""Jobs for the review of traffic: incidents, budgets, load, clients' main hosts and
+return visits, and rejected lines that can be repaired."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtide.functions.timefmt import epoch_ns_to_timestamp, utc_date
 from logtide.operators import budgets, client_hosts, incidents
+from logtide.operators.cohorts import cohort_retention
+from logtide.operators.in_flight import requests_in_flight
 from logtide.operators.messages import distinct_messages
 from logtide.operators.points import latest_points
 from logtide.operators.recovery import with_repairs
@@ -29,6 +32,19 @@ def route_latency_budget_job(spark: SparkSession, tables: str) -> DataFrame:
     return budgets.budget_report(requests, route_catalog(spark, tables), read_table(spark, tables, "request_timings"), read_table(spark, tables, "route_budgets"))
 
 
+def requests_in_flight_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The most requests that each service had in progress at once, by minute."""
+    requests = accepted_requests(raw_messages(spark, tables), columns=["service", "timestamp"])
+    return requests_in_flight(requests.join(budgets.response_times(read_table(spark, tables, "request_timings")), MESSAGE_KEY))
+
+
+def cohort_retention_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The share of each day's new clients that was seen again on later days."""
+    day = utc_date(epoch_ns_to_timestamp(F.col("timestamp"))).alias("date")
+    requests = accepted_requests(raw_messages(spark, tables), columns=["ip", "timestamp"])
+    return cohort_retention(requests.select("ip", day).unionByName(stored_points(spark, tables).select("ip", day)))
+
+
 def client_dimension_scd_job(spark: SparkSession, tables: str) -> DataFrame:
     """Every client's main host over time, merged week by week."""
     columns, stored = ["ip", "url", F.col("timestamp").alias("event_ns")], stored_points(spark, tables)
