@@ -101,3 +101,9 @@ def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) ->
     if not fs.exists(hpath):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> bool:
+    """Delete a folder that the caller made, and tell whether it was there."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

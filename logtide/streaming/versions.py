@@ -1,40 +1,67 @@
-"""A point table into which loads are merged date by date.
+"""Tables of which whole dates are rewritten, one version beside the other.
 
-A merge writes only the dates that it changes, as a new version beside the old
+A change writes only the dates that it touches, as a new version beside the old
 one, and then notes which version of these dates holds. Readers see the table
-before or after a merge, never in between, and a merge that is stopped leaves
+before or after a change, never in between, and a change that is stopped leaves
 nothing behind that counts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logtide.operators.points import merge_points
-from logtide.schema import MESSAGE_KEY, POINT_COLUMNS, POINT_SCHEMA
-from logtide.streaming.sinks import overwrite_partitions, read_table_or_empty
+from logtide.schema import MESSAGE_KEY, POINT_SCHEMA
+from logtide.streaming.sinks import overwrite_partitions, read_table_or_empty, remove_folder
 
 
-class VersionedPoints:
-    """The table in ``folder``."""
+class VersionedTable:
+    """The table in ``folder``. ``schema`` has a column date, never null."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder, self.notes = spark, folder, f"{folder}/_versions"
+    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType):
+        self.spark, self.folder, self.schema, self.notes = spark, folder, schema, f"{folder}/_versions"
+        self.written = set()
 
     def versions(self) -> DataFrame:
         """(date, version): what holds, a row for each date."""
         return read_table_or_empty(self.spark, self.notes, "date date, version long").groupBy("date").agg(F.max("version").alias("version"))
 
-    def read(self) -> DataFrame:
-        points = read_table_or_empty(self.spark, self.folder, f"{POINT_SCHEMA.simpleString()[7:-1].replace(':', ' ')}, version long")
-        return points.join(F.broadcast(self.versions()), ["date", "version"]).select(POINT_COLUMNS)
+    def read(self, stream: bool = False, extra: dict[str, Column] | None = None) -> DataFrame:
+        """The rows that hold. ``extra`` are columns to add at the scan, such as
+        those that tell a row's file. A running stream isn't shown rows again
+        because their date was rewritten."""
+        files = T.StructType([*self.schema.fields, T.StructField("version", T.LongType())])
+        rows = self.spark.readStream.schema(files).parquet(self.folder) if stream else read_table_or_empty(self.spark, self.folder, files)
+        return rows.withColumns(extra or {}).join(F.broadcast(self.versions()), ["date", "version"]).select(*self.schema.names, *(extra or {}))
 
-    def replace(self, points: DataFrame, dates: DataFrame) -> None:
-        """Make ``points`` all that the table has of ``dates``."""
+    def replace(self, rows: DataFrame, dates: DataFrame, piece: Column | None = None) -> None:
+        """Make ``rows`` all that the table has of ``dates``. With ``piece``, the
+        rows of a date that are equal in it go to one file."""
         version = (read_table_or_empty(self.spark, self.notes, "date date, version long").agg(F.max("version")).first()[0] or 0) + 1
-        number = F.lit(version).cast("long").alias("version")
-        overwrite_partitions(points.select(*POINT_COLUMNS, number), self.folder, ["date", "version"])
-        dates.select("date", number).coalesce(1).write.mode("append").parquet(self.notes)
+        columns = [*self.schema.names, F.lit(version).cast("long").alias("version")]
+        if piece is None:
+            overwrite_partitions(rows.select(columns), self.folder, ["date", "version"])
+        else:
+            rows.select(*columns, piece.alias("piece")).repartition("date", "piece").drop("piece") \
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date", "version").parquet(self.folder)
+        noted = [(row.date, version) for row in dates.select("date").collect()]
+        self.spark.createDataFrame(noted, "date date, version long").coalesce(1).write.mode("append").parquet(self.notes)
+        self.written.update(noted)
+
+    def remove_old(self) -> None:
+        """Delete the versions that this object wrote and that hold no more."""
+        old = self.written - {tuple(row) for row in self.versions().select("date", "version").collect()}
+        for date, version in old:
+            remove_folder(self.spark, f"{self.folder}/date={date}/version={version}")
+        self.written -= old
+
+
+class VersionedPoints(VersionedTable):
+    """A point table into which loads are merged date by date."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, POINT_SCHEMA)
 
     def merge(self, fresh: DataFrame) -> list:
         """Merge fresh points by message key as ``merge_points`` does, and return
