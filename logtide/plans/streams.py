@@ -20,9 +20,10 @@ from logtide.operators import offsets
 from logtide.operators.messages import distinct_messages
 from logtide.operators.offsets import encoded_topic, from_committed, next_commits, transcoder_group
 from logtide.plans.common import avro_messages, consumer_offsets, raw_messages
-from logtide.schema import LOADER_GROUP, POINT_COLUMNS, POINT_SCHEMA, REJECT_SCHEMA, SERVICES
+from logtide.schema import LOADER_GROUP, MESSAGE_SCHEMA, POINT_COLUMNS, POINT_SCHEMA, REJECT_SCHEMA, SERVICES
 from logtide.session import work_folder
-from logtide.sources.topics import read_topic_files
+from logtide.sources.tables import stream_table
+from logtide.sources.topics import scan_messages
 from logtide.streaming import live
 from logtide.streaming.pipelines import load, release, run_bounded, start_load, start_transcode, transcode, write_loaded, write_transcoded
 from logtide.streaming.sinks import batch_time, read_table_or_empty
@@ -32,7 +33,7 @@ KEY = ["topic", "partition", "offset"]
 
 
 def _stream(spark: SparkSession, tables: str, name: str, topics: list[str] | None = None) -> DataFrame:
-    return read_topic_files(spark, tables, topics=topics, stream=True, glob=f"{name}.parquet")
+    return scan_messages(stream_table(spark, tables, name, MESSAGE_SCHEMA), topics)
 
 
 TIMING_SCHEMA = "topic string, partition long, offset long, reported_at timestamp, duration_us long"
@@ -148,7 +149,7 @@ def wait_for_all(running: dict) -> None:
 def timed_requests_stream_job(spark: SparkSession, tables: str, wait: str = "10 minutes") -> DataFrame:
     """Requests and their response times, read as two streams."""
     root = work_folder(spark, "timed-requests")
-    timings = spark.readStream.schema(TIMING_SCHEMA).option("pathGlobFilter", "request_timings.parquet").parquet(tables)
+    timings = stream_table(spark, tables, "request_timings", TIMING_SCHEMA)
     start_timed_requests(_stream(spark, tables, "raw_messages"), timings, root, wait).awaitTermination()
     return read_timed_requests(spark, root)
 

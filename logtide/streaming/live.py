@@ -26,8 +26,11 @@ def stream_requests(messages: DataFrame, watermark: str | None = EVENT_WATERMARK
 
     Without a watermark nothing is ever too late, and the state keeps the key of
     every message."""
-    classified = classify_raw(messages).filter(F.col("reject_reason").isNull())
-    typed = classified.select(*typed_columns(classified), *[F.col(c) for c in (extra or [])])
+    classified = classify_raw(messages)
+    # Unfolded from one value, so that filters on its fields stay above it and
+    # each line is parsed once.
+    record = F.struct(*typed_columns(classified), *[F.col(c) for c in (extra or [])], "reject_reason")
+    typed = classified.select(F.inline(F.array(record))).filter(F.col("reject_reason").isNull()).drop("reject_reason")
     if watermark is None:
         return typed.dropDuplicates(MESSAGE_KEY)
     return typed.withWatermark("event_time", watermark).dropDuplicatesWithinWatermark(MESSAGE_KEY)
