@@ -29,3 +29,8 @@ def seen(df, *columns):
 
 def test_deduplicated_messages(spark, tables):
     assert seen(streams.dedup_payloads_stream_job(spark, tables), "topic", "partition", "offset") == [("user", 0, o) for o in range(6)]
+
+
+def test_error_alerts(spark, tables):
+    alerts = streams.error_alerts_stream_job(spark, tables)
+    assert seen(alerts, *alerts.columns) == [("user", "12:00:00", 6, 6, 1.0)]
