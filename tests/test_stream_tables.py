@@ -34,3 +34,8 @@ def test_deduplicated_messages(spark, tables):
 def test_error_alerts(spark, tables):
     alerts = streams.error_alerts_stream_job(spark, tables)
     assert seen(alerts, *alerts.columns) == [("user", "12:00:00", 6, 6, 1.0)]
+
+
+def test_service_totals(spark, tables):
+    totals = streams.live_service_totals_stream_job(spark, tables)
+    assert seen(totals, *totals.columns) == [("user", 6, 30_000, 6)]
