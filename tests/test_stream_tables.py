@@ -39,3 +39,8 @@ def test_error_alerts(spark, tables):
 def test_service_totals(spark, tables):
     totals = streams.live_service_totals_stream_job(spark, tables)
     assert seen(totals, *totals.columns) == [("user", 6, 30_000, 6)]
+
+
+def test_sessions(spark, tables):
+    sessions = streams.sessions_stream_job(spark, tables)
+    assert seen(sessions, *sessions.columns) == [("192.0.2.1", "12:00:00", "12:00:05", 6)]
