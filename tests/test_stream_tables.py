@@ -44,3 +44,8 @@ def test_service_totals(spark, tables):
 def test_sessions(spark, tables):
     sessions = streams.sessions_stream_job(spark, tables)
     assert seen(sessions, *sessions.columns) == [("192.0.2.1", "12:00:00", "12:00:05", 6)]
+
+
+def test_sliding_rates(spark, tables):
+    rates = streams.sliding_rates_stream_job(spark, tables)
+    assert seen(rates, *rates.columns) == [("user", f"{minute}:00", 6, 0.02) for minute in ("11:56", "11:57", "11:58", "11:59", "12:00")]
