@@ -49,3 +49,8 @@ def test_sessions(spark, tables):
 def test_sliding_rates(spark, tables):
     rates = streams.sliding_rates_stream_job(spark, tables)
     assert seen(rates, *rates.columns) == [("user", f"{minute}:00", 6, 0.02) for minute in ("11:56", "11:57", "11:58", "11:59", "12:00")]
+
+
+def test_windowed_counts(spark, tables):
+    counts = streams.windowed_counts_stream_job(spark, tables)
+    assert seen(counts, *counts.columns) == [("user", "12:00:00", 6, 30_000, 6)]
