@@ -25,6 +25,8 @@ WRITTEN_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()), T.StructField("batch_id", T.LongType()),
 ])
+# A file's greatest number of rows.
+FILE_ROWS = 1_000_000
 LEDGER_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("time", T.TimestampType())])
 
 
@@ -32,11 +34,14 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     """Write ``df`` replacing only the partitions it touches.
 
     A rebalance on the partition columns lets adaptive execution give each
-    table partition few writers (few files) while splitting a skewed one."""
+    table partition few writers (few files) while splitting a skewed one. As
+    narrow rows take few bytes, files also end after ``FILE_ROWS`` rows, so that
+    readers can share them out."""
     (
         df.hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", FILE_ROWS)
         .partitionBy(*partition_by)
         .parquet(path)
     )
@@ -69,13 +74,13 @@ def unseen_messages(batch: DataFrame, paths: list[str], batch_id: int) -> DataFr
     if not spans:
         return distinct
     within = reduce(or_, [
-        (F.col("source") == plain_topic(F.lit(s["topic"]))) & (F.col("partition") == s["partition"]) & F.col("offset").between(s["low"], s["high"])
+        F.col("topic").isin(*both_names(s["topic"])) & (F.col("partition") == s["partition"]) & F.col("offset").between(s["low"], s["high"])
         for s in spans
     ])
     written = reduce(DataFrame.unionByName, [read_table_or_empty(spark, p, WRITTEN_SCHEMA).select(*WRITTEN_SCHEMA.names) for p in paths]) \
-        .where(F.col("batch_id") != batch_id).withColumn("source", plain_topic(F.col("topic"))) \
+        .where(F.col("batch_id") != batch_id) \
         .where(F.col("offset").between(min(s["low"] for s in spans), max(s["high"] for s in spans)) & within) \
-        .select("source", "partition", "offset")
+        .select(plain_topic(F.col("topic")).alias("source"), "partition", "offset")
     # An old copy makes the span long, so only keys that the batch has are kept.
     own = distinct.select(plain_topic(F.col("topic")).alias("source"), "partition", "offset")
     written = written.join(own, ["source", "partition", "offset"], "left_semi")
@@ -92,6 +97,12 @@ def plain_topic(topic: F.Column) -> F.Column:
     return F.regexp_replace(topic, "_avro$", "")
 
 
+def both_names(topic: str) -> list[str]:
+    """The names of a raw topic and its encoded topic, given either."""
+    plain = topic.removesuffix("_avro")
+    return [plain, f"{plain}_avro"]
+
+
 def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet table written by these sinks with a fixed schema; a
     table that was never written, or holds no rows yet, reads as empty."""

@@ -11,7 +11,7 @@ from logtide.plans.common import raw_messages
 from logtide.schema import MESSAGE_SCHEMA, POINT_COLUMNS
 from logtide.sources.topics import read_topic_files
 from logtide.streaming.pipelines import ingest, run_bounded, start_load, start_transcode, transcode, write_loaded
-from logtide.streaming.sinks import unseen_messages
+from logtide.streaming.sinks import overwrite_partitions, unseen_messages
 from tests.compare import normalise, spark_rows
 from tests.conftest import tables_dir
 
@@ -116,3 +116,11 @@ def test_floor_division_at_both_ends_of_the_range(spark):
     values = [-(2**63), -(2**63) + 1, -1_000_000_001, -1, 0, 1, 999, 2**63 - 1]
     df = spark.createDataFrame([(v,) for v in values], "x long")
     assert [r[0] for r in df.select(floor_div(F.col("x"), 1000)).collect()] == [v // 1000 for v in values]
+
+
+def test_narrow_rows_fill_several_files(spark, monkeypatch):
+    monkeypatch.setattr("logtide.streaming.sinks.FILE_ROWS", 100)
+    path = os.path.join(tempfile.mkdtemp(prefix="files-test-"), "keys")
+    overwrite_partitions(spark.range(1000).withColumn("batch_id", F.lit(1)), path, ["batch_id"])
+    written = spark.read.parquet(path)
+    assert written.count() == 1000 and len(written.inputFiles()) >= 10
