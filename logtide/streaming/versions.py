@@ -39,13 +39,15 @@ class VersionedTable:
         """Make ``rows`` all that the table has of ``dates``. With ``piece``, the
         rows of a date that are equal in it go to one file."""
         version = (read_table_or_empty(self.spark, self.notes, "date date, version long").agg(F.max("version")).first()[0] or 0) + 1
-        columns = [*self.schema.names, F.lit(version).cast("long").alias("version")]
+        days = dates.select("date").collect()
         if piece is None:
-            overwrite_partitions(rows.select(columns), self.folder, ["date", "version"])
+            overwrite_partitions(rows.select(*self.schema.names, F.lit(version).cast("long").alias("version")), self.folder, ["date", "version"])
         else:
-            rows.select(*columns, piece.alias("piece")).repartition("date", "piece").drop("piece") \
-                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date", "version").parquet(self.folder)
-        noted = [(row.date, version) for row in dates.select("date").collect()]
+            # Date by date, as tasks that write to several folders sort their rows first and hold a whole file's.
+            for row in days:
+                rows.where(F.col("date") == F.lit(row.date)).select(*[c for c in self.schema.names if c != "date"], piece.alias("piece")) \
+                    .repartition("piece").drop("piece").write.mode("overwrite").parquet(f"{self.folder}/date={row.date}/version={version}")
+        noted = [(row.date, version) for row in days]
         self.spark.createDataFrame(noted, "date date, version long").coalesce(1).write.mode("append").parquet(self.notes)
         self.written.update(noted)
 

@@ -93,3 +93,11 @@ def test_clients_are_erased_from_rows(spark):
     rows = [("10.0.0.1", "x", DAY), ("a", "see 10.0.0.1.", None), ("a", None, None), (None, "10.0.0.10", DAY)]
     table = dated_copy(spark.createDataFrame(rows, "ip string, note string, seen timestamp"), "seen", "r")
     assert erase(table, in_rows(["10.0.0.1"])) == (2, 2)
+
+
+def test_merged_files_are_written_without_sorting(spark, monkeypatch):
+    """A partitioned write sorts each task's rows, which holds a whole file's."""
+    table = CompactedPoints(spark)
+    table.load(points(spark, (0, 1, 1), (0, 2, 2), (1, 1, 3), (1, 2, 4)))
+    monkeypatch.setattr("pyspark.sql.readwriter.DataFrameWriter.partitionBy", lambda *_: 1 / 0)
+    assert [d.day for d in table.compact()] == [1, 2] and seen(table) == [(1, 1, 1), (1, 2, 2), (2, 1, 3), (2, 2, 4)]
