@@ -109,7 +109,8 @@ def page_rank(transitions: DataFrame, checkpoint: Callable[[DataFrame], DataFram
     def node(service: str, path: str) -> Column:
         return F.struct(F.col(service).alias("service"), F.col(path).alias("path"))
 
-    moves = transitions.select(node("from_service", "from_path").alias("node"), node("to_service", "to_path").alias("to"), "transitions")
+    # Nodes and edges come from the same transitions, which are worked out once.
+    moves = checkpoint(transitions.select(node("from_service", "from_path").alias("node"), node("to_service", "to_path").alias("to"), "transitions"))
     out = moves.groupBy("node").agg(F.sum("transitions").alias("out"))
     shares = moves.join(out, "node").select("node", "to", (damping * F.col("transitions") / F.col("out")).alias("share"))
     nodes = checkpoint(moves.select("node").union(moves.select("to")).distinct())
@@ -117,7 +118,8 @@ def page_rank(transitions: DataFrame, checkpoint: Callable[[DataFrame], DataFram
     if not count:
         return nodes.select("node.service", "node.path", F.lit(0.0).alias("rank"))
     # An edge of no weight from each node to itself keeps nodes that nothing leads to.
-    edges = checkpoint(shares.unionByName(nodes.select("node", F.col("node").alias("to"), F.lit(0.0).alias("share"))))
+    # Edges lie by node, so that a round's join moves the ranks alone.
+    edges = checkpoint(shares.unionByName(nodes.select("node", F.col("node").alias("to"), F.lit(0.0).alias("share"))).repartition("node"))
     ranks = nodes.select("node", F.lit(1.0 / count).alias("rank"))
     for done in range(1, 1 + ceil(log(tolerance * (1 - damping)) / log(damping))):
         ranks = edges.join(ranks, "node").groupBy(F.col("to").alias("node")) \

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from logtide.operators.routes import match_routes, query_param_counts
+from logtide.operators.sessions import page_rank
 
 CATALOG = [
     (1, "post", "/articles", None, "page", 1.0),
@@ -45,3 +46,17 @@ def test_query_param_counts(spark):
     df = spark.createDataFrame(rows, "service string, topic string, partition int, offset bigint, url string")
     got = {r.name: (r.requests, r.distinct_values) for r in query_param_counts(df).collect()}
     assert got == {"a": (2, 2), "b": (1, 1), "c": (1, 1)}
+
+
+def test_rank_works_out_transitions_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(transitions):
+        read.add(1)
+        return transitions
+
+    moves = spark.createDataFrame([("s", "/a", "s", "/b", 1), ("s", "/b", "s", "/a", 1)],
+                                  "from_service string, from_path string, to_service string, to_path string, transitions long")
+    moves = moves.withColumn("transitions", F.udf(counted, "long")("transitions"))
+    ranks = page_rank(moves, lambda df: spark.createDataFrame(df.collect(), df.schema), tolerance=0.1).collect()
+    assert sorted((r.path, round(r.rank, 6)) for r in ranks) == [("/a", 0.5), ("/b", 0.5)] and read.value == 2
