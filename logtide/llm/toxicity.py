@@ -2,185 +2,298 @@
 
 Words are hashed to embeddings; filters over one, two and three adjacent words
 slide over the whole text, and the strongest answer of each filter feeds a
-logistic output. The network is trained in numpy on a bounded sample. As
-languages differ in how strongly the filters answer, each has its own threshold,
-which scores are shifted by, so that 0.5 is the threshold for all."""
+logistic output. The network learns from every labelled text: tasks train copies
+of it on lots of texts, and the copies' mean starts the next pass. As languages
+differ in how strongly the filters answer, each has its own threshold, which
+scores are shifted by, so that 0.5 is the threshold for all."""
 
 from __future__ import annotations
 
+import copy
 import uuid
 import zlib
-from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.llm import language
-from logtide.llm.tables import held_out, once_in_worker
+from logtide.llm.tables import held_out, keep, once_in_worker
 from logtide.llm.words import WordTable, parts, split_words
 from logtide.sources.tables import read_table
 
-#: Training documents that a word's hash must occur in to have an embedding.
-#: Other words are all alike to the network, so that rare ones can't mislead it.
+#: Training documents that a word's hash must occur in to have an embedding, and
+#: their least share, which bounds the network. Other words are all alike to it,
+#: so that rare ones can't mislead it.
 COMMON = 3
+COMMON_SHARE = 1e-5
 #: Texts of either class that every word counts as seen in besides.
 PRIOR = 5
 DIMENSIONS = 12
 FILTERS = 8
 WIDTHS = (1, 2, 3)
-#: About so many labelled documents of each class are learned from.
-TRAINING_DOCUMENTS = 2000
+#: Texts that one copy of the network learns from before copies are averaged.
+LOT = 4096
 EPOCHS = 2
 RATE = 0.02
 #: A language with fewer calibration documents of either class uses the common threshold.
 LEAST = 15
+#: Thresholds are chosen among strengths in steps of one part in so many.
+STEPS = 1000
 
 
 def hashed(written: str) -> int:
-    """Hash of a word's letters."""
-    return zlib.crc32("".join(language.letters(written)).encode())
+    """Hash of a word's letters, a signed number of 32 bits."""
+    return zlib.crc32("".join(language.letters(written)).encode()) - (1 << 31)
+
+
+class Hashes(dict):
+    """Hashes of written words, worked out when first asked for."""
+
+    def __missing__(self, written: str) -> int:
+        self[written] = found = hashed(written)
+        return found
 
 
 @dataclass
 class Network:
-    """``rows`` gives the embedding of a word hash; 0 stands for all others and
-    pads a text to the widest filter."""
+    """``hashes`` are those of the words with an embedding, in ascending order.
+    Embedding 0 stands for all others and pads a text to the widest filter."""
 
-    rows: dict[int, int]
+    hashes: np.ndarray
     seed: int = 7
     thresholds: dict[str, float] = field(default_factory=dict)
     common: float = 0.0
 
     def __post_init__(self):
         rng = np.random.default_rng(self.seed)
-        self.embeddings = rng.normal(0, 0.1, (len(self.rows) + 1, DIMENSIONS)).astype(np.float32)
+        self.embeddings = rng.normal(0, 0.1, (len(self.hashes) + 1, DIMENSIONS)).astype(np.float32)
         self.embeddings[0] = 0
         self.filters = [rng.normal(0, 0.3, (w, DIMENSIONS, FILTERS)).astype(np.float32) for w in WIDTHS]
         self.bias = np.zeros((len(WIDTHS), FILTERS), np.float32)
         self.output = rng.normal(0, 0.3, (len(WIDTHS), FILTERS)).astype(np.float32)
         self.offset = np.zeros(1, np.float32)
 
-    @classmethod
-    def over(cls, texts: list[str | None]) -> Network:
-        """An untrained network with an embedding for each common word."""
-        words = [set(split_words(t or "")) for t in texts]
-        hashes = {w: hashed(w) for w in set().union(*words)}
-        seen = Counter(h for text in words for h in {hashes[w] for w in text})
-        return cls({h: i + 1 for i, h in enumerate(sorted(h for h, n in seen.items() if n >= COMMON))})
-
-    def numbers(self, texts: list[str | None]) -> list[np.ndarray]:
-        """The embeddings' numbers of each text's words."""
-        split = [split_words(t or "") for t in texts]
-        number = {w: self.rows.get(hashed(w), 0) for w in set().union(*split)}
-        pad = [0] * max(WIDTHS)
-        return [np.array([number[w] for w in words] + pad, np.int64) for words in split]
-
-    def lean(self, texts: list[np.ndarray], labels: np.ndarray) -> None:
+    def numbers(self, hashes: np.ndarray) -> np.ndarray:
+        """The embeddings' numbers of words with these hashes."""
+        if not len(self.hashes):
+            return np.zeros(len(hashes), np.int64)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashes, at + 1, 0)
+
+    def lean(self, seen: np.ndarray, sizes: np.ndarray) -> None:
         """Start the first dimension of the embeddings from how much more often
         a word occurs in toxic texts than in others, and let each filter's
-        first word look there."""
-        seen = [np.bincount(np.concatenate([np.unique(t) for t, y in zip(texts, labels) if y == kind] or [[0]]), minlength=len(self.embeddings))
-                / max(1, (labels == kind).sum()) for kind in (0, 1)]
-        rare = PRIOR / max(1, min((labels == 0).sum(), (labels == 1).sum()))
-        self.embeddings[1:, 0] = np.log((seen[1] + rare) / (seen[0] + rare))[1:]
+        first word look there. ``seen`` has the number of other and of toxic
+        texts with each word, ``sizes`` that of all."""
+        sizes = np.maximum(sizes, 1)
+        shares = seen / sizes + PRIOR / sizes.min()
+        self.embeddings[1:, 0] = np.log(shares[:, 1] / shares[:, 0])
         for part in self.filters:
             part[0, 0] = np.abs(part[0, 0]) + 0.3
         self.output[:] = np.abs(self.output)
 
-    def fit(self, texts: list[np.ndarray], labels: np.ndarray, epochs: int = EPOCHS) -> None:
+    def values(self) -> np.ndarray:
+        """Everything that is learned, in rows as wide as an embedding."""
+        rest = np.concatenate([a.ravel() for a in (*self.filters, self.bias, self.output, self.offset)])
+        return np.concatenate([self.embeddings, np.pad(rest, (0, -len(rest) % DIMENSIONS)).reshape(-1, DIMENSIONS)])
+
+    def with_values(self, values: np.ndarray) -> Network:
+        """A copy that has learned ``values``."""
+        new, rest = copy.copy(self), values[len(self.embeddings) :].ravel()
+        new.embeddings, taken = values[: len(self.embeddings)].copy(), []
+        for old in (*self.filters, self.bias, self.output, self.offset):
+            taken.append(rest[: old.size].reshape(old.shape).copy())
+            rest = rest[old.size :]
+        *new.filters, new.bias, new.output, new.offset = taken
+        return new
+
+    def fit(self, texts: list[np.ndarray], labels: np.ndarray, weights: np.ndarray) -> None:
         """Gradient steps text by text, scaled for each number by its past
-        gradients. Both classes weigh the same."""
-        self.lean(texts, labels)
-        weights = np.where(labels == 1, 1 / max(1, (labels == 1).sum()), 1 / max(1, (labels == 0).sum())) * len(labels) / 2
+        gradients. ``weights`` are those of the two classes."""
         past = {id(a): np.full(a.shape, 1e-2, np.float32) for a in (self.embeddings, *self.filters, self.bias, self.output, self.offset)}
 
         def step(array: np.ndarray, at, slope: np.ndarray) -> None:
             np.add.at(past[id(array)], at, slope * slope)
             np.subtract.at(array, at, RATE * slope / np.sqrt(past[id(array)][at]))
 
-        rng, columns = np.random.default_rng(self.seed), np.arange(FILTERS)
-        for _ in range(epochs):
-            for i in rng.permutation(len(texts)):
-                ids = texts[i]
-                rows = self.embeddings[ids]
-                answers = [sum(rows[j : len(ids) - w + 1 + j] @ f[j] for j in range(w)) for w, f in zip(WIDTHS, self.filters)]
-                peaks = [a.argmax(0) for a in answers]
-                strongest = np.array([a[p, columns] for a, p in zip(answers, peaks)]) + self.bias
-                active = np.maximum(strongest, 0)
-                error = weights[i] * (1 / (1 + np.exp(-np.clip((active * self.output).sum() + self.offset[0], -30, 30))) - labels[i])
-                back = error * self.output * (strongest > 0)
-                step(self.output, ..., error * active)
-                step(self.offset, ..., np.array([error], np.float32))
-                step(self.bias, ..., back)
-                for f, peak, slope in zip(self.filters, peaks, back):
-                    to_rows = [(ids[peak + j], (f[j] * slope).T) for j in range(len(f))]
-                    step(f, ..., np.stack([rows[peak + j].T * slope for j in range(len(f))]))
-                    for at, change in to_rows:
-                        step(self.embeddings, at[at > 0], change[at > 0])
+        def step_all(array: np.ndarray, slope: np.ndarray) -> None:
+            past[id(array)] += slope * slope
+            array -= RATE * slope / np.sqrt(past[id(array)])
+
+        columns = np.arange(self.bias.size)
+        for i in np.random.default_rng(self.seed).permutation(len(texts)):
+            ids = texts[i]
+            rows = self.embeddings[ids]
+            answers = np.ascontiguousarray(windows(rows @ self.all_filters()).T)
+            peaks = answers.argmax(1)
+            strongest, peaks = answers[columns, peaks].reshape(self.bias.shape) + self.bias, peaks.reshape(self.bias.shape)
+            active = np.maximum(strongest, 0)
+            error = weights[labels[i]] * (1 / (1 + np.exp(-np.clip((active * self.output).sum() + self.offset[0], -30, 30))) - labels[i])
+            back = (error * self.output * (strongest > 0)).astype(np.float32)
+            step_all(self.output, (error * active).astype(np.float32))
+            step_all(self.offset, np.array([error], np.float32))
+            step_all(self.bias, back)
+            words, changes = [], []
+            for f, peak, slope in zip(self.filters, peaks, back):
+                for j in range(len(f)):
+                    words.append(ids[peak + j])
+                    changes.append((f[j] * slope).T)
+                step_all(f, np.stack([rows[peak + j].T * slope for j in range(len(f))]))
+            words, changes = np.concatenate(words), np.concatenate(changes)
+            step(self.embeddings, words[words > 0], changes[words > 0])
+
+    def all_filters(self) -> np.ndarray:
+        """The filters side by side: what all look for in a first word, then in a second and third."""
+        return np.concatenate([f[j] for j in range(max(WIDTHS)) for f in self.filters if len(f) > j], axis=1)
 
     def prepare(self) -> None:
         """Apply the filters to every embedding once, so that scoring only adds."""
-        self.answers = [[self.embeddings @ part for part in f] for f in self.filters]
+        self.answers = self.embeddings @ self.all_filters()
 
     def strength(self, ids: np.ndarray) -> float:
-        peaks = [sum(part[ids[j : len(ids) - w + 1 + j]] for j, part in enumerate(parts)).max(0) for w, parts in zip(WIDTHS, self.answers)]
-        return float((np.maximum(np.array(peaks) + self.bias, 0) * self.output).sum() + self.offset[0])
+        peaks = windows(self.answers[ids]).max(0).reshape(self.bias.shape)
+        return float((np.maximum(peaks + self.bias, 0) * self.output).sum() + self.offset[0])
 
-    def calibrate(self, strengths: np.ndarray, labels: np.ndarray, languages: np.ndarray) -> None:
-        """Choose the threshold of least error for all and for each language."""
-        self.common = best_threshold(strengths, labels)
-        for name in np.unique(languages):
-            own = languages == name
-            if min((labels[own] == 1).sum(), (labels[own] == 0).sum()) >= LEAST:
-                self.thresholds[name] = best_threshold(strengths[own], labels[own])
+    def calibrate(self, found: pd.DataFrame) -> None:
+        """Choose the threshold of least error for all and for each language.
+        ``found`` has the numbers of toxic and other texts by language and strength."""
+        self.common = best_threshold(found)
+        for name, own in found.groupby("language"):
+            if min(own["toxic"].sum(), own["other"].sum()) >= LEAST:
+                self.thresholds[name] = best_threshold(own)
 
     def score(self, strength: float, name: str) -> float:
         return float(1 / (1 + np.exp(-np.clip(strength - self.thresholds.get(name, self.common), -30, 30))))
 
 
-def best_threshold(strengths: np.ndarray, labels: np.ndarray) -> float:
+def windows(answers: np.ndarray) -> np.ndarray:
+    """Answers of all filters from each word on, given those to single words as
+    ``all_filters`` orders them. At the end, windows hold padding only, to which
+    every answer is 0, so it doesn't matter that some are cut short."""
+    wide = len(WIDTHS) * FILTERS
+    found, at = answers[:, :wide].copy(), wide
+    for j in range(1, max(WIDTHS)):
+        size = sum(w > j for w in WIDTHS) * FILTERS
+        found[:-j, wide - size :] += answers[j:, at : at + size]
+        at += size
+    return found
+
+
+def best_threshold(found: pd.DataFrame) -> float:
     """Where the shares of both classes on the wrong side are smallest in sum:
     the middle of the widest such gap."""
-    if len(np.unique(labels)) < 2:
+    counts = found.groupby("strength")[["toxic", "other"]].sum().sort_index()
+    if not counts.sum().all():
         return 0.0
-    order = np.argsort(strengths)
-    sorted_strengths, toxic = strengths[order], labels[order] == 1
-    missed = np.cumsum(toxic) / toxic.sum()
-    wrong = missed + 1 - np.cumsum(~toxic) / (~toxic).sum()
-    gaps = np.diff(sorted_strengths)
-    best = max(range(len(gaps)), key=lambda i: (gaps[i] > 0, -round(wrong[i], 9), gaps[i]), default=0)
-    return float(sorted_strengths[best : best + 2].mean())
-
-
-def train(docs: DataFrame, labels: DataFrame, languages: language.Model, *, text: str = "text", label: str = "toxic", key: str = "doc_id",
-          documents: int = TRAINING_DOCUMENTS) -> Network:
-    """Learn from a sample of about ``documents`` of ``docs`` of each class,
-    chosen by a hash of their keys: four fifths for the network, the rest for the
-    thresholds. ``labels`` gives the classes. The sample is drawn from it alone,
-    so only the chosen texts leave their place. Rows without a key or without a
+    shares, strengths = (counts.cumsum() / counts.sum()).to_numpy(), counts.index.to_numpy(np.float64)
+    wrong, gaps = shares[:, 0] + 1 - shares[:, 1], np.diff(strengths)
+    best = max(range(len(gaps)), key=lambda i: (-round(wrong[i], 9), gaps[i]), default=0)
+    return float(strengths[best : best + 2].mean())
+
+
+def labelled_words(docs: DataFrame, labels: DataFrame, languages: language.Model) -> DataFrame:
+    """(calibrating, label, draw, words, language) of each labelled text: the
+    hashes of its words in order. A fifth of the texts, chosen by a hash of their
+    keys, is for the thresholds; only these have a language."""
+    shared, name = docs.sparkSession.sparkContext.broadcast(languages), uuid.uuid4().hex
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        languages, table, known = once_in_worker(name, lambda: (shared.value, shared.value.word_table(), Hashes()))
+        for batch in batches:
+            for start, texts in parts(batch["text"]):
+                rest = batch.slice(start, len(texts)).drop_columns(["text"])
+                split = [split_words(t or "") for t in texts]
+                if len(known) > language.REMEMBERED:
+                    known.clear()
+                chosen = rest["calibrating"].to_pylist()
+                spoken = iter(languages.predict([t for t, c in zip(texts, chosen) if c], table))
+                words = pa.array([np.fromiter(map(known.__getitem__, w), np.int32, len(w)) for w in split], pa.list_(pa.int32()))
+                yield rest.append_column("words", words).append_column("language", pa.array([next(spoken)[0] if c else None for c in chosen], pa.string()))
+
+    # The labels are the smaller side, so the texts needn't be sorted.
+    rows = docs.join(labels.hint("shuffle_hash"), "key").select((F.pmod("draw", F.lit(5)) == 0).alias("calibrating"), "label", "draw", "text")
+    found = rows.mapInArrow(encode, "calibrating boolean, label int, draw long, words array<int>, language string")
+    return keep(found.sortWithinPartitions("draw"), "labelled-words")
+
+
+def one_pass(texts: DataFrame, network: Network, sizes: np.ndarray) -> Network:
+    """``network`` after all ``texts``: the mean of copies that learned from a lot
+    each. An embedding is averaged over the copies that met its word."""
+    shared, weights = texts.sparkSession.sparkContext.broadcast(network), sizes.sum() / 2 / np.maximum(sizes, 1)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start, pad = shared.value, np.zeros(max(WIDTHS), np.int64)
+        before, lot, labels = start.values(), [], []
+
+        def learned() -> pa.RecordBatch:
+            new = start.with_values(before)
+            new.fit(lot, np.array(labels), weights)
+            values = new.values()
+            at = np.flatnonzero((values != before).any(1))
+            return pa.RecordBatch.from_arrays([pa.array(at), pa.array(np.full(len(at), len(lot))), *map(pa.array, values[at].astype(np.float64).T)], names=columns)
+
+        for batch in batches:
+            for words, label in zip(batch["words"], batch["label"].to_pylist()):
+                lot.append(np.append(start.numbers(words.values.to_numpy()), pad))
+                labels.append(label)
+                if len(lot) == LOT:
+                    yield learned()
+                    lot, labels = [], []
+        if lot:
+            yield learned()
+
+    numbers = [f"v{i}" for i in range(DIMENSIONS)]
+    columns = ["at", "texts", *numbers]
+    # A task with fewer texts than a lot would learn little.
+    copies = texts.select("words", "label").coalesce(max(1, int(sizes.sum()) // LOT)) \
+        .mapInArrow(learn, "at long, texts long, " + ", ".join(f"{v} double" for v in numbers))
+    mean = copies.groupBy("at").agg(*[(F.sum(F.col(v) * F.col("texts")) / F.sum("texts")).alias(v) for v in numbers]).toPandas()
+    values = network.values()
+    values[mean["at"].to_numpy(np.int64)] = mean[numbers].to_numpy(np.float32)
+    return network.with_values(values)
+
+
+def strengths(texts: DataFrame, network: Network) -> pd.DataFrame:
+    """The numbers of toxic and other ``texts`` by language and strength."""
+    shared, name = texts.sparkSession.sparkContext.broadcast(network), uuid.uuid4().hex
+
+    def load() -> Network:
+        shared.value.prepare()
+        return shared.value
+
+    @F.arrow_udf("double")
+    def strength(words: pa.Array) -> pa.Array:
+        network, pad = once_in_worker(name, load), np.zeros(max(WIDTHS), np.int64)
+        return pa.array([network.strength(np.append(network.numbers(w.values.to_numpy()), pad)) for w in words], pa.float64())
+
+    return texts.select("language", "label", (F.round(strength("words") * STEPS) / STEPS).alias("strength")).groupBy("language", "strength") \
+        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("other")).toPandas()
+
+
+def train(docs: DataFrame, labels: DataFrame, languages: language.Model, *, text: str = "text", label: str = "toxic", key: str = "doc_id") -> Network:
+    """Learn from every text of ``docs`` that ``labels`` gives a class: four fifths
+    teach the network, the rest the thresholds. Rows without a key or without a
     label of 0 or 1 teach nothing."""
-    rows = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(
-        F.col(key).alias("key"), F.col(label).cast("int").alias("label"), F.pmod(F.xxhash64(key), F.lit(1 << 20)).alias("draw"))
-    sizes = dict(rows.groupBy("label").count().collect())
-    network = Network({})
-    if sizes:
-        share = F.create_map(*[F.lit(x) for kind, n in sizes.items() for x in (kind, min(1.0, documents / n) * (1 << 20))])
-        drawn = rows.where(F.col("draw") < share[F.col("label")])
-        # Of so many rows at most, whatever the hash does.
-        drawn = drawn.orderBy("draw", "label").limit(4 * documents)
-        sample = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(drawn), "key").orderBy("draw", "text").toPandas()
-    if sizes and len(sample):
-        calibrating, labels = np.arange(len(sample)) % 5 == 0, sample["label"].to_numpy()
-        network = Network.over(sample["text"][~calibrating].tolist())
-        texts = network.numbers(sample["text"].tolist())
-        network.fit([t for t, c in zip(texts, calibrating) if not c], labels[~calibrating])
-        network.prepare()
-        found = [name for name, _ in languages.predict(sample["text"][calibrating].tolist())]
-        network.calibrate(np.array([network.strength(t) for t, c in zip(texts, calibrating) if c]), labels[calibrating], np.array(found))
-    network.prepare()
+    known = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(
+        F.col(key).alias("key"), F.col(label).cast("int").alias("label"), F.xxhash64(key).alias("draw"))
+    found = labelled_words(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), known, languages)
+    texts = found.where("not calibrating")
+    sizes = dict(texts.groupBy("label").count().collect())
+    sizes = np.array([sizes.get(0, 0), sizes.get(1, 0)])
+    seen = texts.select("label", F.explode(F.array_distinct("words")).alias("word")).groupBy("word") \
+        .agg(F.sum(1 - F.col("label")).alias("other"), F.sum("label").alias("toxic")) \
+        .where(F.col("other") + F.col("toxic") >= max(COMMON, COMMON_SHARE * int(sizes.sum()))).toPandas().sort_values("word")
+    network = Network(seen["word"].to_numpy(np.int32))
+    if sizes.any():
+        network.lean(seen[["other", "toxic"]].to_numpy(np.float64), sizes)
+        for _ in range(EPOCHS):
+            network = one_pass(texts, network, sizes)
+        network.calibrate(strengths(found.where("calibrating"), network))
     return network
 
 
@@ -193,9 +306,10 @@ def score_texts(docs: DataFrame, network: Network, languages: language.Model, *,
     def load() -> tuple[Network, language.Model, WordTable]:
         """With a table that gives a word's language scores and its embedding's number."""
         network, languages = shared.value
+        network.prepare()
 
         def learn(words: list[str]) -> np.ndarray:
-            return np.column_stack([languages.of_written(words), [network.rows.get(hashed(w), 0) for w in words]])
+            return np.column_stack([languages.of_written(words), network.numbers(np.array([hashed(w) for w in words], np.int32))])
 
         return network, languages, WordTable(learn, len(languages.languages) + 2, language.REMEMBERED)
 
@@ -218,6 +332,6 @@ def toxicity_job(spark: SparkSession, tables: str) -> DataFrame:
     """Score every document, learned from labels of four fifths of them."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text", "lang")
     languages = language.train(language.training_rows(docs))
-    network = train(docs, language.training_rows(read_table(spark, tables, "labels")), languages)
+    network = train(language.training_rows(docs), language.training_rows(read_table(spark, tables, "labels")), languages)
     return score_texts(docs.select("doc_id", "text"), network, languages) \
         .select("doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "toxicity.*")

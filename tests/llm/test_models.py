@@ -49,6 +49,15 @@ def test_toxic_texts_of_held_out_documents(spark):
     assert np.mean([r.toxicity.predicted == r.toxic for r in found]) > 0.95
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    """6,000 texts, of which twenty share each word."""
+    words = ["".join(chr(97 + int(d)) for d in str(i)) for i in range(300)]
+    docs = documents(spark, [words[i // 20] for i in range(6000)])
+    network = toxicity.train(docs, docs.selectExpr("doc_id", "int(doc_id < 600) toxic"), language.train(docs.limit(0)))
+    assert sorted(network.hashes) == sorted(map(toxicity.hashed, words))
+    assert (network.embeddings[1:, 0] > 0).sum() == 30
+
+
 def test_reordered_passages_leak_and_others_do_not(spark):
     rng = random.Random(5)
     words = [f"w{i}" for i in range(500)]
