@@ -3,6 +3,10 @@ task has to make."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,14 +56,51 @@ def write_log_files(numbered: DataFrame, folder: str) -> None:
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file").text(folder)
 
 
+def _escaped(name: str, signs: str) -> Column:
+    """The text with a backslash before each of the signs (a backslash comes first)."""
+    text = F.col(name)
+    for sign in signs:
+        text = F.replace(text, F.lit(sign), F.lit("\\" + sign))
+    return text
+
+
 def _quoted(name: str) -> Column:
-    return F.concat(F.lit(f'{name}="'), F.regexp_replace(name, r'(["\\])', r"\\$1"), F.lit('"'))
+    return F.concat(F.lit(f'{name}="'), _escaped(name, '\\"'), F.lit('"'))
 
 
 def _whole(name: str) -> Column:
     return F.concat(F.lit(f"{name}="), F.col(name).cast("string"), F.lit("i"))
 
 
+def ranged_lines(points: DataFrame) -> DataFrame:
+    """(text, n, before, lead, range): each point's write line without its time, in
+    ranges by time and text. ``n`` points have the line, ``before`` come before it in
+    its range, and ``lead`` is the greatest (time - before) so far. Lines are
+    shuffled once."""
+
+    def count_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counted = pa.Table.from_batches([batch]).group_by(["time", "text"]).aggregate([([], "count_all")])
+            yield from counted.select(["time", "text", "count_all"]).rename_columns(["time", "text", "n"]).to_batches()
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before, lead = 0, np.iinfo(np.int64).min
+        for batch in batches:
+            if batch.num_rows:
+                time, n = (batch.column(c).to_numpy() for c in ("time", "n"))
+                ends = before + np.cumsum(n)
+                leads = np.maximum(np.maximum.accumulate(time - (ends - n)), lead)
+                yield pa.RecordBatch.from_arrays([batch.column("text"), batch.column("n"), pa.array(ends - n), pa.array(leads)], ["text", "n", "before", "lead"])
+                before, lead = ends[-1], leads[-1]
+
+    fields = F.concat_ws(",", _whole("byte"), *[_quoted(c) for c in ("http_version", "ip", "method", "status")], _whole("timestamp"), _quoted("url"))
+    text = F.concat(_escaped("measurement", ", "), F.lit(" "), fields, F.lit(" "))
+    # Equal lines of a batch are counted first, so a line that is repeated very often fills no range.
+    return points.select((F.unix_micros("time") * 1000).alias("time"), text.alias("text")).mapInArrow(count_copies, "time long, text string, n long") \
+        .repartitionByRange("time", "text").sortWithinPartitions("time", "text") \
+        .mapInArrow(add_up, "text string, n long, before long, lead long").withColumn("range", F.spark_partition_id())
+
+
 def store_lines(points: DataFrame, folder: str) -> DataFrame:
     """(store_time, line): each point as a write line of a time-series store that
     keeps one point for each measurement and time. ``folder`` is new and keeps the
@@ -72,14 +113,7 @@ def store_lines(points: DataFrame, folder: str) -> DataFrame:
     With k points before it, a point's store time is k plus the greatest
     (time - points before) so far. Ranges of points work out both for themselves,
     and one row for each range links them."""
-    fields = F.concat_ws(",", _whole("byte"), *[_quoted(c) for c in ("http_version", "ip", "method", "status")], _whole("timestamp"), _quoted("url"))
-    text = F.concat(F.regexp_replace("measurement", "([, ])", r"\\$1"), F.lit(" "), fields, F.lit(" "))
-    # Equal lines are counted first, so a line that is repeated very often fills no range.
-    texts = points.select((F.unix_micros("time") * 1000).alias("time"), text.alias("text")).groupBy("time", "text").agg(F.count("*").alias("n"))
-    order = Window.partitionBy("range").orderBy("time", "text")
-    texts.repartitionByRange("time", "text").withColumn("range", F.spark_partition_id()) \
-        .withColumn("before", F.sum("n").over(order) - F.col("n")).withColumn("lead", F.max(F.col("time") - F.col("before")).over(order)) \
-        .write.parquet(folder)
+    ranged_lines(points).write.option("compression", "zstd").parquet(folder)
     placed = points.sparkSession.read.parquet(folder)
     earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = placed.groupBy("range").agg(F.sum("n").alias("n"), F.max("lead").alias("last")) \

@@ -20,7 +20,7 @@ def daily_log_files_job(spark: SparkSession, tables: str, folder: str | None = N
 
 def store_line_export_job(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """The point table as write lines for the dashboard's time-series store, in
-    text files in ``folder`` (by default a new one)."""
+    gzipped text files, as stores import them, in ``folder`` (by default a new one)."""
     lines = store_lines(reload_points_upsert_job(spark, tables), work_folder(spark, "store-lines"))
-    lines.select("line").write.mode("overwrite").text(folder or work_folder(spark, "store-export"))
+    lines.select("line").write.mode("overwrite").option("compression", "gzip").text(folder or work_folder(spark, "store-export"))
     return lines

@@ -104,7 +104,7 @@ def reload_points_upsert_job(spark: SparkSession, tables: str, now: str = DEFAUL
     """The point table after merging freshly loaded points by message key. It is
     copied first; the merge then writes only the dates that it changes."""
     stored, table = stored_points(spark, tables), VersionedPoints(spark, work_folder(spark, "points"))
-    table.replace(stored, stored.select("date").distinct())
+    table.replace(stored, stored.select("date").distinct(), rebalance=False)
     fresh, _ = load(distinct_messages(avro_messages(spark, tables)), _literal_time(spark, now), batch_id)
     table.merge(fresh)
     return table.read()

@@ -30,15 +30,17 @@ FILE_ROWS = 1_000_000
 LEDGER_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("time", T.TimestampType())])
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], rebalance: bool = True) -> None:
     """Write ``df`` replacing only the partitions it touches.
 
     A rebalance on the partition columns lets adaptive execution give each
     table partition few writers (few files) while splitting a skewed one. As
     narrow rows take few bytes, files also end after ``FILE_ROWS`` rows, so that
-    readers can share them out."""
+    readers can share them out. Without ``rebalance`` no row is shuffled, and each
+    task writes a file for every partition that it has rows of; this suits a copy
+    of a table, which lies in large files or by these partitions already."""
     (
-        df.hint("rebalance", *partition_by)
+        (df.hint("rebalance", *partition_by) if rebalance else df)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", FILE_ROWS)

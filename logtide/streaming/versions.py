@@ -35,13 +35,14 @@ class VersionedTable:
         rows = self.spark.readStream.schema(files).parquet(self.folder) if stream else read_table_or_empty(self.spark, self.folder, files)
         return rows.withColumns(extra or {}).join(F.broadcast(self.versions()), ["date", "version"]).select(*self.schema.names, *(extra or {}))
 
-    def replace(self, rows: DataFrame, dates: DataFrame, piece: Column | None = None) -> None:
+    def replace(self, rows: DataFrame, dates: DataFrame, piece: Column | None = None, rebalance: bool = True) -> None:
         """Make ``rows`` all that the table has of ``dates``. With ``piece``, the
-        rows of a date that are equal in it go to one file."""
+        rows of a date that are equal in it go to one file. Without ``rebalance``,
+        rows are written by the tasks that read them."""
         version = (read_table_or_empty(self.spark, self.notes, "date date, version long").agg(F.max("version")).first()[0] or 0) + 1
         days = dates.select("date").collect()
         if piece is None:
-            overwrite_partitions(rows.select(*self.schema.names, F.lit(version).cast("long").alias("version")), self.folder, ["date", "version"])
+            overwrite_partitions(rows.select(*self.schema.names, F.lit(version).cast("long").alias("version")), self.folder, ["date", "version"], rebalance)
         else:
             # Date by date, as tasks that write to several folders sort their rows first and hold a whole file's.
             for row in days:

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from logtide.operators.cohorts import cohort_retention
-from logtide.operators.exports import number_lines, store_lines, write_log_files
+from logtide.operators.exports import number_lines, ranged_lines, store_lines, write_log_files
 from logtide.operators.in_flight import requests_in_flight
 
 START = dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc)
@@ -51,6 +51,15 @@ def test_store_times_are_spread_without_gaps_or_clashes(many_tasks, tmp_path):
     assert store_lines(many_tasks.createDataFrame([], POINT), str(tmp_path / "none")).count() == 0
 
 
+def test_store_lines_are_shuffled_once_and_copies_counted(many_tasks, capsys):
+    rows = [("log", START, 1, "1.1", "10.0.0.1", "GET", "200", i // 3000, "/") for i in range(6000)]
+    ranged = ranged_lines(many_tasks.createDataFrame(rows, POINT).coalesce(1))
+    ranged.explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
+    found = ranged.collect()
+    assert len(found) == 2 and sorted(r.n for r in found) == [3000, 3000]
+
+
 def test_log_files_are_in_order_and_replaced(many_tasks, tmp_path):
     rng, out = random.Random(5), tmp_path / "files"
     rows = [(rng.choice("aaab"), rng.randrange(60), rng.randrange(3), i, f"line {i}") for i in range(900)]

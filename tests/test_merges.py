@@ -72,3 +72,16 @@ def test_merge_rewrites_only_the_dates_that_it_changes(spark, tmp_path):
     assert sorted((r.offset or 0, r.byte) for r in table.read().collect()) == expected
     assert [d.day for d in table.merge(fresh)] == [9]  # once more: nothing else changes
     assert sorted((r.offset or 0, r.byte) for r in table.read().collect()) == expected
+
+
+def test_a_table_is_copied_without_a_shuffle(spark, tmp_path):
+    from logtide.schema import POINT_SCHEMA
+    from logtide.streaming.versions import VersionedPoints
+
+    made = [dict(measurement="log", date=dt.date(2026, 3, 1 + i % 2), byte=i) for i in range(40)]
+    stored = spark.createDataFrame([tuple(r.get(c) for c in POINT_SCHEMA.names) for r in made], POINT_SCHEMA).repartition(2).persist()
+    table = VersionedPoints(spark, str(tmp_path))
+    table.replace(stored, stored.select("date").distinct(), rebalance=False)
+    assert len(list(tmp_path.glob("date=*/version=*/*.parquet"))) == 4  # each of two tasks writes its rows of each date
+    assert sorted(r.byte for r in table.read().collect()) == list(range(40))
+    stored.unpersist()
