@@ -6,22 +6,27 @@ their ids as one range-coded payload of checksummed blocks."""
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from logtide.llm import range_coder
-from logtide.llm.bpe import tokenizer_file
-from logtide.llm.words import slices, split_words
+from logtide.llm.bpe import byte_of_sign, tokenizer_file
+from logtide.llm.words import slices
 from logtide.session import checkpoint_root
 from logtide.sources.tables import read_table
 
@@ -30,39 +35,82 @@ SEGMENT = 1 << 22
 #: Words whose ids a worker remembers between batches.
 REMEMBERED = 500_000
 
+#: A pattern of byte-level BPE files that cuts words into runs of letters, digits and runs of signs.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: Signs that it cuts off the letters before them, which the apostrophe isn't always.
+SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+#: Letters that normalising leaves as they are.
+LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+#: How byte-level vocabularies write each byte.
+WRITTEN = {ord(byte): sign for sign, byte in byte_of_sign().items()}
+
 SEGMENTS = "part long, place long, n_ids long, keys array<long>, lengths array<long>, payload binary"
 
 
+def cuts_plainly(spec: dict) -> bool:
+    """Whether a ``tokenizers`` file does nothing to plain words but lower their
+    case and cut them by ``PATTERN``."""
+    normal = [n["type"] for n in (spec["normalizer"] or {}).get("normalizers", [])]
+    split, *rest = (spec["pre_tokenizer"] or {}).get("pretokenizers", [{}])
+    return normal == ["NFC", "Replace", "Lowercase"] and spec["normalizer"]["normalizers"][1]["pattern"] == {"Regex": r"\s+"} \
+        and (split.get("pattern"), split.get("behavior"), split.get("invert")) == ({"Regex": PATTERN}, "Removed", True) \
+        and [(r["type"], r.get("add_prefix_space"), r.get("use_regex")) for r in rest] == [("ByteLevel", False, False)] \
+        and all(re.search("[^A-Za-z][A-Za-z]", t["content"]) for t in spec["added_tokens"])  # no plain word holds one
+
+
 class WordIds:
     """Token ids by a ``tokenizers`` file that always splits at white space, so
     that each distinct word is encoded by the library once."""
 
     def __init__(self, spec: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(spec)
+        self.tokenizer, self.plain = Tokenizer.from_str(spec), cuts_plainly(json.loads(spec))
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.forget()
-
-    def forget(self) -> None:
         self.numbers, self.ids, self.starts = {}, np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def keep(self, words: list[str]) -> None:
+        """Forget all but these words."""
+        kept = [w for w in words if w in self.numbers]
+        places = np.fromiter(map(self.numbers.__getitem__, kept), np.int64, len(kept))
+        self.ids, ends = self.of(places)
+        self.numbers, self.starts = dict(zip(kept, range(len(kept)))), np.concatenate([[0], ends])
+
+    def of(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words at these places one after the other, and where each word's end."""
+        sizes = self.starts[places + 1] - self.starts[places]
+        ends = np.cumsum(sizes)
+        return self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[places] - ends + sizes, sizes)], ends
+
+    def look_up(self, words: list[str]) -> list[bytes]:
+        """The library's ids of each word, as 32-bit numbers. The letters and signs of
+        plain words go straight to its BPE model, which saves normalising and
+        cutting each word alone."""
+        heads = [w.rstrip(SIGNS) if self.plain else "" for w in words]
+        heads = [h.lower() if LETTERS.fullmatch(h) else "" for h in heads]
+        tails = [w[len(h) :] if h else "" for w, h in zip(words, heads)]
+        model, ids = self.tokenizer.model, {"": b""}
+        for piece in {*heads, *tails} - {""}:
+            ids[piece] = array("I", [t.id for t in model.tokenize(piece.encode().decode("latin-1").translate(WRITTEN))]).tobytes()
+        others = iter(self.tokenizer.encode_batch_fast([w for w, h in zip(words, heads) if not h], add_special_tokens=False))
+        return [ids[h] + ids[t] if h else array("I", next(others).ids).tobytes() for h, t in zip(heads, tails)]
+
     def encode(self, texts: list[str | None], end: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each closed by ``end``, and the count of each."""
+        split = pc.ascii_split_whitespace(pa.array([t or "" for t in texts], pa.large_string()))
+        found = split.flatten().dictionary_encode()
+        distinct = found.dictionary.to_pylist()
         if len(self.numbers) > REMEMBERED:
-            self.forget()
-        split = [split_words(t or "") for t in texts]
-        new = list(set().union(*split).difference(self.numbers))
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            self.keep(distinct)
+        new = [w for w in distinct if w not in self.numbers]
+        ids = self.look_up(new)
         self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
-        self.ids = np.concatenate([self.ids, *[np.array(f, np.uint32) for f in found]])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))])
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(ids), np.uint32)])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)) // 4)])
 
-        words = np.fromiter((self.numbers[w] for ws in split for w in ws), np.int64)
-        sizes = self.starts[words + 1] - self.starts[words]
-        ends = np.cumsum(sizes)
-        ids = self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[words] - ends + sizes, sizes)]
-        behind = np.concatenate([[0], ends])[np.cumsum([len(ws) for ws in split])]
+        places = np.fromiter(map(self.numbers.__getitem__, distinct), np.int64, len(distinct))
+        ids, ends = self.of(places[found.indices.to_numpy()])
+        behind = np.concatenate([[0], ends])[np.cumsum(pc.list_value_length(split).to_numpy())]
         return np.insert(ids, behind, end), np.diff(behind, prepend=0) + 1
 
 

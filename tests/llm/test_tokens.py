@@ -1,3 +1,4 @@
+import json
 import os
 import random
 import zlib
@@ -6,9 +7,9 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from logtide.llm import range_coder
-from logtide.llm.bpe import encode_documents
-from logtide.llm.token_files import read_token_files, write_token_files
+from logtide.llm import range_coder, token_files
+from logtide.llm.bpe import encode_documents, tokenizer_file
+from logtide.llm.token_files import WordIds, read_token_files, write_token_files
 from tests.llm.frames import ODD_TEXTS, documents
 
 #: Made up to hit word ends, marks, foreign letters and special tokens.
@@ -55,6 +56,24 @@ def test_token_files_of_an_empty_table_and_null_keys(spark, tmp_path):
         assert read_token_files(spark, f"{tmp_path}/{name}", "n long", lambda ids: (len(ids),)).count() == count
 
 
+def test_words_have_the_library_s_ids_whichever_way_they_take(library, monkeypatch):
+    letters = [chr(c) for c in range(0x41, 0x250) if chr(c).isalpha()]
+    words = letters + [f"The{c}{s}" for c in letters for s in ("", ".", "'s", "!'", "-x", "<|endoftext|>")] + [f"is{chr(c)}" for c in range(33, 127)]
+    want = [library.encode(w, add_special_tokens=False).ids for w in words]
+    spec = json.loads(tokenizer_file(None))
+    other = spec | {"pre_tokenizer": {"type": "Sequence", "pretokenizers": spec["pre_tokenizer"]["pretokenizers"][:1] * 2 + spec["pre_tokenizer"]["pretokenizers"][1:]}}
+    for rules, plain in ((spec, True), (other, False)):
+        coder = WordIds(json.dumps(rules))
+        assert coder.plain == plain
+        assert [np.frombuffer(ids, np.uint32).tolist() for ids in coder.look_up(words)] == want
+    monkeypatch.setattr(token_files, "REMEMBERED", 20)  # words are forgotten between batches
+    for start in range(0, len(words), 37):
+        lot = words[start : start + 40]
+        ids, counts = coder.encode([" ".join(lot), None, *lot[:3]], 2)
+        given = [sum(want[start : start + 40], []), [], *want[start : start + 3]]
+        assert ids.tolist() == [i for w in given for i in [*w, 2]] and counts.tolist() == [len(w) + 1 for w in given]
+
+
 @pytest.mark.parametrize("count", [0, 1, 2, 17, 4095, 4096, 4097, 9000])
 @pytest.mark.parametrize("most", [1, 3, 400, 49_000, 2**32 - 1])
 def test_range_coder_round_trip(count, most):
