@@ -74,6 +74,15 @@ def test_words_have_the_library_s_ids_whichever_way_they_take(library, monkeypat
         assert ids.tolist() == [i for w in given for i in [*w, 2]] and counts.tolist() == [len(w) + 1 for w in given]
 
 
+def test_a_piece_is_encoded_once_however_its_word_is_written(monkeypatch):
+    coder, asked = WordIds(tokenizer_file(None)), []
+    look_up = coder.look_up
+    monkeypatch.setattr(coder, "look_up", lambda words: asked.extend(words) or look_up(words))
+    for texts in (["Rain rain. RAIN!", "(rain) rain."], ["rain, Rain."]):
+        coder.encode(texts, 2)
+    assert sorted(asked) == ["", "!", "(rain)", ",", ".", "rain"]
+
+
 @pytest.mark.parametrize("count", [0, 1, 2, 17, 4095, 4096, 4097, 9000])
 @pytest.mark.parametrize("most", [1, 3, 400, 49_000, 2**32 - 1])
 def test_range_coder_round_trip(count, most):
@@ -83,6 +92,20 @@ def test_range_coder_round_trip(count, most):
     assert (range_coder.decode(data, slice(1, None)) == ids[range_coder.BLOCK :]).all()
 
 
+def test_range_coder_carries_into_words_long_written():
+    writer, low, words = range_coder.Writer(60, 1), 0, 0
+    for now in range(60):  # keep just below one half, then step over it
+        part = int(writer.width[0]) >> range_coder.TOTAL_BITS
+        start = ((1 << 63 + 32 * words) - low) // part + (now == 59)
+        low += part * start
+        writer.code(now, np.array([start], np.uint64), np.array([1], np.uint64))
+        if writer.written[now, 0]:
+            low, words = low << 32, words + 1
+    assert words > 20 and low >> 63 + 32 * words == 1
+    found, used = writer.finish()
+    assert used.tolist() == [words + 2] and int.from_bytes(found.astype(">u4").tobytes()) == low
+
+
 def test_damage_is_found_and_repetition_is_cheap():
     ids = np.tile(np.arange(50, dtype="<u4"), 400)
     data = range_coder.encode(ids)
